@@ -50,7 +50,9 @@ def percent_label(pct) -> Column:
 
     ``80.65 -> '80.6%'``; NULL stays NULL.
     """
-    return F.format_string("%.1f%%", round_half_even_1(pct))
+    rounded = round_half_even_1(pct)
+    # format_string renders NULL as text, so NULL is passed through explicitly.
+    return F.when(rounded.isNotNull(), F.format_string("%.1f%%", rounded))
 
 
 def filter_present(df: DataFrame, column: str, blanks=(" ",)) -> DataFrame:
