@@ -1,0 +1,24 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Marks ``small`` for broadcast only after checking its row count.
+
+    Meant for dimension-like tables (area outlines, grid indexes, per-key
+    summaries): counting them is a cheap job. Beyond ``max_rows`` the table
+    is returned unmarked and Spark plans a shuffle join (and AQE may still
+    broadcast it at run time when its measured size is small).
+    """
+    n = small.count()
+    return F.broadcast(small) if n <= max_rows else small
+
+
+def left_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
+    """Left outer equi-join on differently named keys (SQL semantics: NULL
+    keys never match). Aggregate the right side first so it is small."""
+    return left.join(right, left[left_on] == right[right_on], "left")
