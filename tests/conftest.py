@@ -6,6 +6,7 @@ The sample tables live in ``$TEST_DATA_DIR/<scale>/<table>.parquet``;
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -70,7 +71,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -83,6 +84,8 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
