@@ -50,7 +50,8 @@ def ts_lit(value) -> Column:
             if len(text) > 10
             else _dt.datetime.combine(as_date(text), _dt.time())
         )
-    return F.lit(stamp).cast("timestamp_ntz")
+    # Built from text so that no time zone (Python's or the session's) applies.
+    return F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def midnight(value) -> Column:
