@@ -104,10 +104,11 @@ def read_table(spark: SparkSession, store: str, table: str, base: DataFrame | No
         data = spark.read.option("basePath", table_root(store, table)).parquet(table_root(store, table))
         # A semi-join on the partition columns: Spark prunes the superseded
         # and uncommitted version folders instead of reading them.
-        chosen = data.join(F.broadcast(latest), ["exec_date", "version"], "left_semi").drop("version")
+        keep = [c for c in data.columns if c != "version"]
+        chosen = data.join(F.broadcast(latest), ["exec_date", "version"], "left_semi").select(*keep)
         parts.append(chosen)
     if base is not None:
-        own = base.join(F.broadcast(latest.select("exec_date")), "exec_date", "left_anti")
+        own = base.join(F.broadcast(latest.select("exec_date")), "exec_date", "left_anti").select(*base.columns)
         if parts:
             cols = parts[0].columns
             parts.append(own.select(*cols))
