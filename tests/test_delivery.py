@@ -179,3 +179,13 @@ def test_resume_after_stop_loads_each_file_once(spark, root, scratch_dir):
     again = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=store).collect()}
     once = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=f"{scratch_dir}/r1").collect()}
     assert done == again == once and len(once) == 2
+
+
+def test_daily_run_reports(spark, root, scratch_dir):
+    from civicflow.plans.daily import daily_run_reports
+    got = {(r.step, r.name): r for r in daily_run_reports(spark, root, store=f"{scratch_dir}/d").collect()}
+    assert got[("ingest", "traffic_accidents")].ok and got[("ingest", "service_requests")].ok
+    reports = [k for k in got if k[0] == "report"]
+    assert len(reports) == 9
+    assert got[("report", "area_heat_table")].rows == 77
+    assert got[("report", "seasonality_matrix")].rows == 12
