@@ -72,13 +72,13 @@ def service_history_merge(spark: SparkSession, root: str, out: str | None = None
 
 
 def _merge_sql(table: str, key: str, cols: list[str], flag: str) -> str:
-    others = ", ".join(c for c in cols if c != key)
+    listed = ", ".join(cols)
     order = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != key)
     return f"""
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY exec_date DESC, {order}) AS rn,
                  min(exec_date) OVER (PARTITION BY {key}) AS first_seen
            FROM {table})
-SELECT {key}, {others}, first_seen, exec_date AS last_seen,
+SELECT {listed}, first_seen, exec_date AS last_seen,
   exec_date = (SELECT max(exec_date) FROM {table}) AS {flag}
 FROM r WHERE rn = 1
 """
