@@ -19,9 +19,10 @@ column): dates the log does not mention are read from the base.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,18 +75,34 @@ def new_version() -> str:
 
 
 def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, exec_date,
-                   note: str | None = None) -> str:
+                   note: str | None = None, metrics: dict[str, Column] | None = None,
+                   drop: tuple[str, ...] = ()) -> dict:
     """Stores ``df`` (without an exec_date column, or with it equal to the run
     date) as table ``table``'s snapshot for ``exec_date``, replacing an
-    earlier load of that date for readers. Returns the version written."""
+    earlier load of that date for readers.
+
+    The row count and any extra ``metrics`` (aggregate Columns over ``df``)
+    are observed while the rows are written -- no second pass -- and the
+    metrics are kept, as JSON, in the note of the load's commit-log row.
+    Columns in ``drop`` feed the metrics only and are not stored.
+    Returns ``{"version", "rows", **metrics}``.
+    """
     d = as_date(exec_date)
     version = new_version()
     path = f"{table_root(store, table)}/exec_date={d.isoformat()}/version={version}"
-    data = df.drop("exec_date") if "exec_date" in df.columns else df
+    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    extra = metrics or {}
+    observed = df.observe(obs, F.count(F.lit(1)).alias("_rows"), *[c.alias(k) for k, c in extra.items()])
+    data = observed.drop(*drop, "exec_date")
     data.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    append_log(spark, store, table, d, version, rows, note)
-    return version
+    got = obs.get
+    rows = int(got["_rows"])
+    values = {k: got[k] for k in extra}
+    text = note
+    if values:
+        text = json.dumps({"note": note, "metrics": values}) if note else json.dumps({"metrics": values})
+    append_log(spark, store, table, d, version, rows, text)
+    return {"version": version, "rows": rows, **values}
 
 
 def latest_versions(spark: SparkSession, store: str, table: str) -> DataFrame:

@@ -114,8 +114,11 @@ def test_ingest_text_and_typed(spark, root, scratch_dir):
     acc = spark.read.parquet(f"{root}/accident_reports.parquet")
     assert typed.dtypes == acc.dtypes
     assert typed.count() == text.count()
-    fails = ST.read_snapshot_from_store(spark, store, "accident_reports_conversion_failures", "2021-09-18")
-    assert fails.count() == 21
+    fails = {r.column_name: r.failed for r in I.conversion_failures(spark, store, "accident_reports", "2021-09-18").collect()}
+    assert len(fails) == 21 and fails["incident_address"] == 0
+    text_rows = text.where(F.col("first_occurrence_date").isNotNull() & (F.col("first_occurrence_date") != "")).count()
+    typed_rows = typed.where(F.col("first_occurrence_date").isNotNull()).count()
+    assert fails["first_occurrence_date"] == text_rows - typed_rows
 
 
 def test_ingest_service_keeps_zip_text(spark, root, scratch_dir):
