@@ -90,17 +90,19 @@ SERVICE_HISTORY_MERGE_SQL = _merge_sql("service_requests", "case_id", SERVICE_HI
 
 # --- changes between two snapshots -------------------------------------------
 
-def changes_between(table: DataFrame, key: str, cols: list[str], d1, d2) -> DataFrame:
+def changes_between(table: DataFrame, key: str, cols: list[str], d1, d2, carry=()) -> DataFrame:
     """Per key whose state differs between two snapshots: 'insert', 'delete'
     or 'update' with the differing columns in table order.
 
     Identical repeated rows collapse; NULL equals NULL. A column differs when
     the key's distinct rows over both snapshots disagree on it, so a key with
     several distinct rows in one snapshot counts as updated. One aggregation
-    on the key with min / max / count per column: no row pairs are formed.
+    on the key with min / max / count per column: no row pairs are formed,
+    and since repeated rows change none of those, no de-duplication pass is
+    needed. ``carry`` columns are kept with their greatest value.
     """
     d1, d2 = as_date(d1), as_date(d2)
-    rows = table.where(F.col("exec_date").isin(d1, d2)).select(*cols, "exec_date").dropDuplicates()
+    rows = table.where(F.col("exec_date").isin(d1, d2)).select(*cols, "exec_date")
     others = [c for c in cols if c != key]
     aggs = [
         F.max(F.col("exec_date") == F.lit(d1)).alias("_in1"),
@@ -111,6 +113,7 @@ def changes_between(table: DataFrame, key: str, cols: list[str], d1, d2) -> Data
             (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
         )
         aggs.append(differs.alias(f"_d_{c}"))
+    aggs += [F.max(c).alias(c) for c in carry]
     g = rows.groupBy(key).agg(*aggs)
     changed = F.filter(
         F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in others]), lambda x: x.isNotNull()
@@ -120,10 +123,10 @@ def changes_between(table: DataFrame, key: str, cols: list[str], d1, d2) -> Data
         .when(F.col("_in2"), F.lit("insert"))
         .otherwise(F.lit("delete"))
     )
-    return g.select(key, change.alias("change"), changed.alias("_changed")).where(
+    return g.select(key, *carry, change.alias("change"), changed.alias("_changed")).where(
         F.col("change").isNotNull()
     ).select(
-        key, "change",
+        key, *carry, "change",
         F.when(F.col("change") == "update", F.col("_changed"))
         .otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
@@ -132,11 +135,8 @@ def changes_between(table: DataFrame, key: str, cols: list[str], d1, d2) -> Data
 def snapshot_changes(spark: SparkSession, root: str, d1=C.DEFAULT_PREVIOUS_DATE, d2=C.DEFAULT_EXEC_DATE) -> DataFrame:
     """Offenses inserted, deleted or updated between two accident snapshots."""
     acc = load_table(spark, root, C.ACCIDENTS)
-    ch = changes_between(acc, "offense_id", ACCIDENT_COLS, d1, d2)
-    ids = acc.where(F.col("exec_date").isin(as_date(d1), as_date(d2))).groupBy("offense_id").agg(
-        F.max("incident_id").alias("incident_id")
-    )
-    return ch.join(ids, "offense_id").select("offense_id", "incident_id", "change", "changed_columns")
+    ch = changes_between(acc, "offense_id", ACCIDENT_COLS, d1, d2, carry=("incident_id",))
+    return ch.select("offense_id", "incident_id", "change", "changed_columns")
 
 
 def _changes_sql() -> str:
