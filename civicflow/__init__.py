@@ -19,4 +19,13 @@ Layout:
 * ``streaming`` -- Structured Streaming versions of the snapshot jobs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs on executors (pandas UDFs, mapInPandas decoders) is
+# shipped with each task by value, so executors need no installed copy of
+# this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import distributions as D
+from civicflow.functions.distributions import chi2_2df_upper_p
 
 
 def _nan_to_null(c):
@@ -170,8 +171,8 @@ def _diagnose(pdf: pd.DataFrame) -> pd.DataFrame:
         except (ValueError, ZeroDivisionError):
             k2 = math.nan
         jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
-        out.update(omnibus=k2, omnibus_p=D.chi2_2df_upper_p(k2) if k2 == k2 else math.nan,
-                   jarque_bera=jb, jarque_bera_p=D.chi2_2df_upper_p(jb))
+        out.update(omnibus=k2, omnibus_p=chi2_2df_upper_p(k2) if k2 == k2 else math.nan,
+                   jarque_bera=jb, jarque_bera_p=chi2_2df_upper_p(jb))
     else:
         out.update(omnibus=math.nan, omnibus_p=math.nan, jarque_bera=math.nan, jarque_bera_p=math.nan)
     out["durbin_watson"] = r["dw_num"] / r["dw_den"] if r["dw_den"] else math.nan
@@ -216,7 +217,7 @@ def ols_diagnostics(df: DataFrame, y: str, factor: str, order_by) -> DataFrame:
         F.transform("lc", lambda s: s["n_j"]).alias("level_counts")
     )
     one = moments.crossJoin(counts).withColumn("_g", F.lit(0))
-    out = one.groupBy("_g").applyInPandas(lambda pdf: _diagnose(pdf), _DIAG_SCHEMA)
+    out = one.groupBy("_g").applyInPandas(_diagnose, _DIAG_SCHEMA)
     return out.select(*[
         _nan_to_null(F.col(c)).alias(c) if c != "n" else F.col(c)
         for c in ["n", "skew", "kurtosis", "omnibus", "omnibus_p", "jarque_bera",
