@@ -324,9 +324,8 @@ def service_counts_by_polygon(spark: SparkSession, root: str, exec_date=C.DEFAUL
     areas = _areas(spark, root)
     located = locate_points(sr, "longitude", "latitude", areas)
     counts = located.groupBy("located").agg(F.count(F.lit(1)).alias("_c"))
-    names = areas.select("nbhd_name").union(
-        areas.limit(1).select(F.lit(None).cast("string").alias("nbhd_name"))
-    )
+    unplaced = spark.range(1).select(F.lit(None).cast("string").alias("nbhd_name"))
+    names = areas.select("nbhd_name").union(unplaced)
     return names.join(
         F.broadcast(counts), names.nbhd_name.eqNullSafe(counts.located), "left"
     ).select("nbhd_name", F.coalesce("_c", F.lit(0)).cast("bigint").alias("located"))

@@ -139,6 +139,17 @@ def read_table(spark: SparkSession, store: str, table: str, base: DataFrame | No
     return out
 
 
+def read_parts(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """Every committed load of an append-only table (all versions of all
+    dates), or None before the first commit."""
+    if not _exists(spark, table_root(store, table)):
+        return None
+    committed = read_log(spark, store).where(F.col("table") == table).select("exec_date", "version").distinct()
+    data = spark.read.option("basePath", table_root(store, table)).parquet(table_root(store, table))
+    keep = [c for c in data.columns if c not in ("version", "exec_date")]
+    return data.join(F.broadcast(committed), ["exec_date", "version"], "left_semi").select(*keep)
+
+
 def read_snapshot_from_store(spark: SparkSession, store: str, table: str, exec_date,
                              base: DataFrame | None = None) -> DataFrame:
     """Rows of one run date exactly as stored (repeats kept)."""
