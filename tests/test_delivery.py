@@ -155,6 +155,24 @@ def test_validate_delivery(spark, root, scratch_dir):
     assert s.arrived and not s.header_ok
 
 
+def test_validate_counts_against_csv_module(spark, root, scratch_dir):
+    lines = spark.read.parquet(f"{root}/bronze_lines.parquet")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    got = {r.file_name: r for r in I.validate_delivery(spark, root, store=f"{scratch_dir}/v2").collect()}
+    for fname, r in got.items():
+        ls = sorted(by_file[fname])
+        header, recs = _python_records(ls)
+        assert r.records == len(recs)
+        assert r.short == sum(1 for x in recs if len(x) < len(header))
+        assert r.long == sum(1 for x in recs if len(x) > len(header))
+        text = "\n".join(l[:-1] if l.endswith("\r") else l for _, l in ls)
+        rows = list(csv.reader(io.StringIO(text, newline="")))
+        assert r.blank == sum(1 for x in rows if x == [])
+        assert r.repeated_headers == sum(1 for x in rows[1:] if x == header)
+
+
 def test_quarantine_keeps_bad_records_out(spark, root, scratch_dir):
     store = f"{scratch_dir}/q"
     q = I.quarantine_bad_records(spark, root, store=store)

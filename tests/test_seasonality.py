@@ -88,6 +88,29 @@ def test_distributions_known_values():
     assert D.betainc(2.0, 3.0, 0.4) == pytest.approx(0.5248, rel=1e-10)
 
 
+def test_diagnostics_against_numpy(spark, root):
+    obs = S.month_observations(spark.read.parquet(f"{root}/accident_reports.parquet")
+                               .where("exec_date = DATE'2021-09-17'").select("first_occurrence_date"),
+                               "first_occurrence_date", "2014-01-01", "2020-01-01").toPandas()
+    obs = obs.sort_values(["mth", "year"])
+    e = (obs["count"] - obs.groupby("month_name")["count"].transform("mean")).to_numpy(float)
+    n = len(e)
+    m2, m3, m4 = (e ** 2).mean(), (e ** 3).mean(), (e ** 4).mean()
+    skew, kurt = m3 / m2 ** 1.5, m4 / m2 ** 2
+    levels = sorted(obs["month_name"].unique())
+    X = np.column_stack([np.ones(n)] + [(obs["month_name"] == l).to_numpy(float) for l in levels[1:]])
+    eig = np.linalg.eigvalsh(X.T @ X)
+    row = S.month_effects_diagnostics(spark, root).first()
+    assert row.n == n
+    assert row.skew == pytest.approx(skew, rel=1e-9, abs=1e-12)
+    assert row.kurtosis == pytest.approx(kurt, rel=1e-9)
+    assert row.jarque_bera == pytest.approx(n / 6 * (skew ** 2 + (kurt - 3) ** 2 / 4), rel=1e-9)
+    assert row.jarque_bera_p == pytest.approx(math.exp(-row.jarque_bera / 2), rel=1e-12)
+    assert row.durbin_watson == pytest.approx((np.diff(e) ** 2).sum() / (e ** 2).sum(), rel=1e-9)
+    assert row.condition_number == pytest.approx(math.sqrt(eig[-1] / eig[0]), rel=1e-9)
+    assert row.omnibus >= 0 and 0 <= row.omnibus_p <= 1
+
+
 def test_diagnostics_runs(spark, root):
     row = S.month_effects_diagnostics(spark, root).first()
     assert row.n == 72
