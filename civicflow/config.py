@@ -59,3 +59,23 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/civicflow-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def recommended_conf(target_partition_mb: int = 256) -> dict[str, str]:
+    """Session settings suited to large histories (set them when building the
+    session; the library itself never changes a running session's settings).
+
+    Adaptive execution sizes shuffle partitions from measured data, splits
+    skewed join partitions and turns joins with small measured sides into
+    broadcasts; scans read about ``target_partition_mb`` per task.
+    """
+    size = f"{target_partition_mb}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": "4000",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
