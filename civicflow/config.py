@@ -62,8 +62,9 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 
 def recommended_conf(target_partition_mb: int = 256) -> dict[str, str]:
-    """Session settings suited to large histories (set them when building the
-    session; the library itself never changes a running session's settings).
+    """Session settings suited to large histories, to set when building the
+    session (the library changes no session setting, except naming a
+    checkpoint folder when none is configured).
 
     Adaptive execution sizes shuffle partitions from measured data, splits
     skewed join partitions and turns joins with small measured sides into
