@@ -210,3 +210,48 @@ def test_daily_run_reports(spark, root, scratch_dir):
     assert len(reports) == 9
     assert got[("report", "area_heat_table")].rows == 77
     assert got[("report", "seasonality_matrix")].rows == 12
+
+
+def _tiny_root(spark, base, files):
+    """A table root with crafted deliveries and lines (made up for the test)."""
+    import datetime as dt
+    rows, manifest = [], []
+    for i, (name, lines) in enumerate(files.items()):
+        manifest.append((name, "traffic_accidents", dt.date(2021, 9, 18), len(lines) - 1,
+                         dt.datetime(2021, 9, 18, 5, i)))
+        rows += [(name, n + 1, l) for n, l in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{base}/bronze_lines.parquet")
+    spark.createDataFrame(manifest, "file_name string, dataset string, exec_date date, declared_rows long, received_at timestamp_ntz") \
+        .write.parquet(f"{base}/deliveries.parquet")
+    spark.createDataFrame([(1, "x", dt.date(2021, 9, 17))], "incident_id long, offense_id string, exec_date date") \
+        .write.parquet(f"{base}/accident_reports.parquet")
+    return base
+
+
+def test_header_mismatch_and_partial_arrival(spark, scratch_dir):
+    root = _tiny_root(spark, f"{scratch_dir}/t1", {
+        "a.csv": ["Incident ID,Offense ID", "1,10"],
+        "b.csv": ["Incident ID,Offense Code", "2,20"],
+    })
+    got = I.ingest_run_date(spark, root, "2021-09-18", store=f"{scratch_dir}/s1").collect()
+    assert [(r.ok, r.error, r.rows) for r in got] == [(False, "header_mismatch", 0)]
+    ok_root = _tiny_root(spark, f"{scratch_dir}/t2", {
+        "a.csv": ["Incident ID,Offense ID", "1,10", "x,11"],
+        "b.csv": ["INCIDENT_ID,OFFENSE_ID", '2,"2""0"'],
+    })
+    typed = I.ingest_delivery_typed(spark, ok_root, store=f"{scratch_dir}/s2")
+    got = sorted(((r.incident_id is None, r.incident_id or 0), r.offense_id) for r in typed.collect())
+    assert got == [((False, 1), "10"), ((False, 2), '2"0'), ((True, 0), "11")]
+
+
+def test_uncommitted_load_is_invisible(spark, scratch_dir):
+    import datetime as dt
+    store = f"{scratch_dir}/store"
+    df = spark.createDataFrame([(1,), (2,)], "v int")
+    ST.write_snapshot(spark, df, store, "t", "2021-09-18")
+    # A load that stopped after writing its files but before committing.
+    df.union(df).write.parquet(f"{store}/t/exec_date=2021-09-18/version=99999999T000000000000-stopped")
+    assert ST.read_snapshot_from_store(spark, store, "t", "2021-09-18").count() == 2
+    ST.write_snapshot(spark, df.limit(1), store, "t", "2021-09-18")
+    assert ST.read_snapshot_from_store(spark, store, "t", "2021-09-18").count() == 1
+    assert ST.read_snapshot_from_store(spark, store, "t", dt.date(2021, 9, 19)).count() == 0
