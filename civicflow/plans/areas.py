@@ -54,7 +54,8 @@ def heat_table(counts: DataFrame, key: str, areas: DataFrame, name: str = "nbhd_
 
     Names match exactly (SQL join: NULL never matches); counts for names that
     are not areas are left out. An area without a match is flagged
-    ``imputed`` and given ``fill`` (300 reproduces the original analysis).
+    ``imputed`` and given ``fill`` (default 300, the map's customary value
+    for areas without data).
     ``intensity = (ct - lo) / (hi - lo)`` with lo, hi the output's least and
     greatest ct unless ``scale=(lo, hi)`` is given; NULL when hi = lo.
     """
