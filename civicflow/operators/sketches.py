@@ -29,13 +29,18 @@ def _mg_reduce(counts: dict, k: int) -> dict:
 def _mg_partition(column: str, k: int):
     def summarise(batches):
         counts: dict = {}
+        rows = 0
         for pdf in batches:
-            for key, c in pdf[column].value_counts(dropna=True).items():
+            vc = pdf[column].value_counts(dropna=True)
+            rows += int(vc.sum())
+            for key, c in vc.items():
                 counts[key] = counts.get(key, 0) + int(c)
             if len(counts) > 4 * k:
                 counts = _mg_reduce(counts, k)
         counts = _mg_reduce(counts, k)
-        yield pd.DataFrame({column: list(counts.keys()), "_est": list(counts.values())})
+        # The partition's row count travels under the NULL key (values are
+        # never NULL here), so one pass yields both summaries and total.
+        yield pd.DataFrame({column: list(counts.keys()) + [None], "_est": list(counts.values()) + [rows]})
 
     return summarise
 
@@ -57,9 +62,9 @@ def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.005,
     ])
     summaries = vals.mapInPandas(_mg_partition(column, k), schema)
     merged = summaries.groupBy(column).agg(F.sum("_est").alias(out))
-    n = vals.agg(F.count(F.lit(1)).alias("_n"))
+    n = merged.where(F.col(column).isNull()).select(F.col(out).alias("_n"))
     floor = (report_share - error_share)
-    return merged.crossJoin(F.broadcast(n)).where(
+    return merged.where(F.col(column).isNotNull()).crossJoin(F.broadcast(n)).where(
         F.col(out) >= F.lit(floor) * F.col("_n")
     ).select(column, F.col(out).cast("bigint").alias(out))
 
