@@ -48,6 +48,18 @@ WHERE exec_date = DATE '2021-09-17' GROUP BY 1
 
 # --- choropleth table ---------------------------------------------------------
 
+def filled_counts(counts: DataFrame, key: str, areas: DataFrame, name: str = "nbhd_name",
+                  fill: int = 300) -> DataFrame:
+    """Every area with its count ``(name, ct, imputed)``: exact name match,
+    ``fill`` and ``imputed`` for areas without one."""
+    c = counts.select(F.col(key).alias("_k"), F.col("ct").alias("_ct"))
+    return areas.select(name).join(c, F.col(name) == F.col("_k"), "left").select(
+        name,
+        F.coalesce(F.col("_ct"), F.lit(fill).cast("bigint")).alias("ct"),
+        F.col("_ct").isNull().alias("imputed"),
+    )
+
+
 def heat_table(counts: DataFrame, key: str, areas: DataFrame, name: str = "nbhd_name",
                fill: int = 300, scale=None) -> DataFrame:
     """Every area with its count: ``(name, ct, imputed, intensity)``.
@@ -59,12 +71,7 @@ def heat_table(counts: DataFrame, key: str, areas: DataFrame, name: str = "nbhd_
     ``intensity = (ct - lo) / (hi - lo)`` with lo, hi the output's least and
     greatest ct unless ``scale=(lo, hi)`` is given; NULL when hi = lo.
     """
-    c = counts.select(F.col(key).alias("_k"), F.col("ct").alias("_ct"))
-    t = areas.select(name).join(c, F.col(name) == F.col("_k"), "left").select(
-        name,
-        F.coalesce(F.col("_ct"), F.lit(fill).cast("bigint")).alias("ct"),
-        F.col("_ct").isNull().alias("imputed"),
-    )
+    t = filled_counts(counts, key, areas, name, fill)
     if scale is None:
         # One aggregated row over the area table, joined back by broadcast.
         bounds = t.agg(F.min("ct").alias("_lo"), F.max("ct").alias("_hi"))
@@ -82,6 +89,11 @@ def _service_heat(spark, root, exec_date, fill):
     return heat_table(count_by_key(sr, "neighborhood"), "neighborhood", _areas(spark, root), fill=fill)
 
 
+def _service_filled(spark, root, exec_date, fill):
+    sr = load_snapshot(spark, root, C.SERVICE, exec_date).select("neighborhood")
+    return filled_counts(count_by_key(sr, "neighborhood"), "neighborhood", _areas(spark, root), fill=fill)
+
+
 def area_heat_table(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE, fill: int = 300) -> DataFrame:
     """Service request counts for every mapped neighbourhood, with a 0-1 intensity."""
     return _service_heat(spark, root, exec_date, fill)
@@ -101,7 +113,7 @@ FROM h
 
 def max_area_count(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE, fill: int = 300) -> DataFrame:
     """The largest filled neighbourhood count: the top of the map's colour scale."""
-    return _service_heat(spark, root, exec_date, fill).agg(F.max("ct").alias("max_ct"))
+    return _service_filled(spark, root, exec_date, fill).agg(F.max("ct").alias("max_ct"))
 
 
 MAX_AREA_COUNT_SQL = """
@@ -150,7 +162,7 @@ def area_hotspots(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE,
                   threshold: int = 1000, fill: int = 300) -> DataFrame:
     """Neighbourhoods with more than ``threshold`` service requests, with a
     label position at each one's centroid."""
-    heat = _service_heat(spark, root, exec_date, fill).where(F.col("ct") > threshold)
+    heat = _service_filled(spark, root, exec_date, fill).where(F.col("ct") > threshold)
     pos = centroids(_areas(spark, root)).select("nbhd_name", "x", "y")
     return heat.join(pos, "nbhd_name").select("nbhd_name", "ct", "x", "y")
 
