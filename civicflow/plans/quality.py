@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow import config as C
-from civicflow.sources.tables import as_date, load_snapshot, load_table, midnight
+from civicflow.sources.tables import load_snapshot, load_table, midnight
 
 
 C_CREATED = "case_created_dttm"

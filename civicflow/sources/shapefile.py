@@ -21,7 +21,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 GEOMETRY_TYPE = "array<array<struct<x:double,y:double>>>"
 POLYGON = 5
@@ -119,11 +118,11 @@ def scan_boundaries(spark: SparkSession, path: str, name_field: str = "NBHD_NAME
     """Loads every zipped shapefile under ``path`` as ``(nbhd_name, geometry)``
     rows: one per polygon record, rings as closed point lists with their
     order and orientation kept."""
+    # The binaryFile source spreads whole files over tasks by size; each
+    # archive is decoded whole by the task that reads it.
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true").load(path)
+        .select("content")
     )
-    # One archive per task: archives are decoded whole.
-    n = max(1, files.rdd.getNumPartitions())
-    files = files.select("path", "content").repartition(n, "path")
     return files.mapInPandas(_decoder(name_field), f"nbhd_name string, geometry {GEOMETRY_TYPE}")

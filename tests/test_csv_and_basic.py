@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicflow.functions.columns import normalize_columns
 from civicflow.operators import basic as B

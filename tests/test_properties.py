@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from civicflow.functions.columns import normalize_column_name, normal_name
 from civicflow.operators.rows import first_row_per_key
