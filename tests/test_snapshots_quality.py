@@ -108,3 +108,22 @@ def test_changes_rules(spark):
            for r in S.changes_between(df, "k", ["k", "v"], "2021-01-01", "2021-01-02").collect()}
     assert got == {"b": ("update", ["v"]), "d": ("insert", []), "e": ("delete", []),
                    "g": ("update", ["v"]), "h": ("update", ["v"])}
+
+
+def test_column_profile_of_service_snapshot_against_pandas(spark, root):
+    import re
+    got = {r.column_name: r for r in Q.column_quality_profile(spark, root, table="service_requests").collect()}
+    pdf = duck(root, "SELECT * FROM service_requests WHERE exec_date = DATE '2021-09-17'")
+    assert set(got) == set(pdf.columns) - {"exec_date"}
+    text = {f.name for f in spark.read.parquet(f"{root}/service_requests.parquet").schema.fields
+            if f.dataType.simpleString() == "string"}
+    for c, r in got.items():
+        col = pdf[c]
+        assert r.rows == len(pdf)
+        assert r.nulls == int(col.isna().sum())
+        assert r.distinct == col.dropna().nunique()
+        if c in text:
+            blanks = sum(1 for v in col.dropna() if re.fullmatch(r"\s*", v))
+            assert r.blanks == blanks, c
+        else:
+            assert r.blanks is None
