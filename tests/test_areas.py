@@ -144,3 +144,28 @@ def test_name_reconciliation(spark, root):
             assert (r.match, r.matched_name) == ("none", None)
     assert {r.table_name for r in got} == {"accident_reports", "service_requests"}
     assert any(r.match == "normalized" for r in got)
+
+
+def test_heat_table_fill_and_exact_names(spark):
+    areas_df = spark.createDataFrame([("A",), ("B",)], "nbhd_name string")
+    counts = spark.createDataFrame([("A", 5), ("b", 7), (None, 3)], "neighborhood string, ct long")
+    got = {r.nbhd_name: r for r in A.heat_table(counts, "neighborhood", areas_df, fill=0).collect()}
+    assert set(got) == {"A", "B"}
+    assert (got["A"].ct, got["A"].imputed) == (5, False)
+    assert (got["B"].ct, got["B"].imputed) == (0, True)
+    assert got["A"].intensity == 1.0 and got["B"].intensity == 0.0
+    fixed = {r.nbhd_name: r for r in A.heat_table(counts, "neighborhood", areas_df, fill=300, scale=(0, 6100)).collect()}
+    assert fixed["B"].ct == 300 and fixed["A"].intensity == pytest.approx(5 / 6100)
+
+
+def test_top_areas_rank_on_number_not_label(spark):
+    import datetime as dt
+    # 24, 19 and 4 events in one year: shares 51.1%, 40.4% and 8.5%, whose
+    # label text would sort as 8.5%, 51.1%, 40.4%.
+    rows = [("big", dt.datetime(2015, 1, 1))] * 24 + [("mid", dt.datetime(2015, 1, 1))] * 19 \
+        + [("small", dt.datetime(2015, 1, 1))] * 4
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
+    got = A.top_areas(df, "k", "t", k=3).orderBy("rank").collect()
+    assert [r.k for r in got] == ["big", "mid", "small"]
+    assert [r.rank for r in got] == [1, 2, 3]
+    assert got[0].label == "51.1%" and got[1].label == "40.4%" and got[2].label == "8.5%"
