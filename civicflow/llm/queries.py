@@ -5,9 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow.llm.packing import pack, token_pieces
+from civicflow.llm.sharding import assign_shards
 from civicflow.llm.token_counts import count_tokens
+from civicflow.llm.url_filter import Rule, judge_urls
+from civicflow.llm.vector_search import top_k_vectors
+
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
+SHARD_BYTES = 32 * 1024 * 1024
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,3 +37,19 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, marking those over 1024 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return count_tokens(_table(spark, root, "documents"), vocabulary)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document, with at most 32 MiB of text in each."""
+    docs = _table(spark, root, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
+    return assign_shards(docs, "doc_id", "n_bytes", SHARD_BYTES)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_k_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    return judge_urls(_table(spark, root, "pages"), URL_RULES)
