@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.decontamination import find_copies
+from civicflow.llm.html_text import extract_text
+from civicflow.llm.lm_scores import score_likeness
 from civicflow.llm.packing import pack, token_pieces
+from civicflow.llm.quality import fit_quality, held_out, score_quality
 from civicflow.llm.sharding import assign_shards
 from civicflow.llm.token_counts import count_tokens
 from civicflow.llm.url_filter import Rule, judge_urls
@@ -53,3 +57,26 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     return judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(_table(spark, root, "pages"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, and whether its label was kept from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    scores = score_quality(docs, fit_quality(docs, _table(spark, root, "labels")))
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of documents that copy a benchmark item."""
+    return find_copies(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document resembles those labelled good and not toxic, by cross-entropy difference."""
+    good = _table(spark, root, "labels").where("quality = 1 AND toxic = 0")
+    return score_likeness(_table(spark, root, "documents"), good)
