@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civicflow.llm.decontamination import find_copies
 from civicflow.llm.html_text import extract_text
 from civicflow.llm.lm_scores import score_likeness
+from civicflow.llm.ngram_join import near_copies
 from civicflow.llm.packing import pack, token_pieces
 from civicflow.llm.quality import fit_quality, held_out, score_quality
 from civicflow.llm.sharding import assign_shards
@@ -80,3 +81,8 @@ def document_likeness(spark: SparkSession, root: str) -> DataFrame:
     """How much every document resembles those labelled good and not toxic, by cross-entropy difference."""
     good = _table(spark, root, "labels").where("quality = 1 AND toxic = 0")
     return score_likeness(_table(spark, root, "documents"), good)
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and its number of links."""
+    return near_copies(_table(spark, root, "documents"))
