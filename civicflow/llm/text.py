@@ -17,7 +17,7 @@ import xxhash
 
 # Characters of text handled at a time; bounds the memory of a task whatever
 # number of rows a batch has.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 3_000_000
 _PUNCTUATION = re.compile(r"[\W_]+")
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
