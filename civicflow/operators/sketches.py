@@ -78,9 +78,10 @@ def approx_distinct(df: DataFrame, group: str, column: str, lg_k: int = 16,
     error about 1.04 / 2^(lg_k/2), 0.4% at the default); while a group has few
     values the sketch keeps a list of hashes, so small counts are exact and an
     empty group gives 0. Sketches are partial aggregates, so a hot group is
-    merged from per-partition sketches, never gathered in one task.
+    merged from per-partition sketches, never gathered in one task. The
+    sketches skip empty text, so a character stands before every value.
     """
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("bigint").alias(out),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), column), lg_k)), F.lit(0)).cast("bigint").alias(out),
     )

@@ -3,8 +3,8 @@
 Event tables are large and grow; the outline table is a city's fixed set of
 areas. The outlines are indexed on a regular grid: each grid cell lists the
 areas whose bounding box touches it, with their edges. Each event point is
-joined on its own cell (an equi-join, broadcast when the index is within a
-checked size) and tested with the even-odd rule against that cell's few
+joined on its own cell (an equi-join, for which Spark picks the strategy by
+measured size) and tested with the even-odd rule against that cell's few
 candidates, so the work per point is bounded and no point is duplicated.
 """
 
@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.geometry import bbox, contains_point, edges
-from civicflow.operators.joins import bounded_broadcast
 
 # Grid cell size in the outlines' planar units (degrees for lon/lat).
 DEFAULT_CELL = 0.02
-# Largest number of index cells that is broadcast to every task.
-MAX_BROADCAST_CELLS = 200_000
 
 
 def canonical_edges(geometry) -> Column:
@@ -55,9 +52,13 @@ def locate_points(points: DataFrame, x: str, y: str, areas: DataFrame, name: str
                   geometry: str = "geometry", out: str = "located", cell: float = DEFAULT_CELL) -> DataFrame:
     """Adds ``out``: the name of the area containing (x, y), NULL when none
     (or when a coordinate is NULL). Exactly one output row per input row."""
-    index = bounded_broadcast(grid_index(areas, name, geometry, cell), MAX_BROADCAST_CELLS)
+    index = grid_index(areas, name, geometry, cell)
     s = F.lit(float(cell))
-    p = points.withColumn("_cx", F.floor(F.col(x) / s)).withColumn("_cy", F.floor(F.col(y) / s))
+    # Rows without a point match no cell; numbers of their own keep them from meeting in one task.
+    nowhere = -F.monotonically_increasing_id() - 2**40
+    p = points.withColumn("_cx", F.coalesce(F.floor(F.col(x) / s), nowhere)).withColumn(
+        "_cy", F.coalesce(F.floor(F.col(y) / s), F.lit(0))
+    )
     joined = p.join(index, ["_cx", "_cy"], "left")
     hit = F.filter(F.col("_cands"), lambda c: contains_point(c["edges"], F.col(x), F.col(y)))
     return joined.withColumn(out, F.try_element_at(hit, F.lit(1))["name"]).drop("_cx", "_cy", "_cands")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civicflow import config as C
 from civicflow.operators.merge import merge_snapshots, upsert
 from civicflow.operators.rows import incidents
+from civicflow.sources import store as ST
 from civicflow.sources.tables import as_date, load_table
 
 ACCIDENT_COLS = [
@@ -47,28 +48,41 @@ def upsert_service_history(history: DataFrame, snapshot: DataFrame) -> DataFrame
     return upsert(history, snapshot, "case_id", SERVICE_HISTORY_COLS, "in_window")
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, label: str, out: str | None) -> DataFrame:
+def _merge_new_dates(spark: SparkSession, rows: DataFrame, out: str | None, name: str,
+                     build, apply, flag: str) -> DataFrame:
+    """Merges the run dates that the stored table lacks into it.
+
+    Each commit's note names the dates it has merged, so a rerun reads and
+    changes nothing and a new run date reads only the stored table and itself.
+    """
     from civicflow.config import run_dir
 
-    path = out or f"{run_dir(spark, label)}/{label}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    store = out or run_dir(spark, name)
+    stored, notes = ST.read_state(spark, store, name)
+    merged = {date for note in notes for date in note.split(",")}
+    new = sorted({str(r[0]) for r in rows.select("exec_date").distinct().collect()} - merged)
+    if new:
+        snapshots = rows.where(F.col("exec_date").isin([as_date(date) for date in new]))
+        table = build(snapshots) if stored is None else apply(stored.drop(flag), snapshots)
+        ST.write_snapshot(spark, table, store, name, ST.STATE_DATE, note=",".join(new))
+        stored, _ = ST.read_state(spark, store, name)
+    return build(rows.limit(0)) if stored is None else stored
 
 
 def merge_accident_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Builds and writes the current accident table from every stored snapshot.
+    """Keeps the current accident table up to date with the stored snapshots.
 
-    ``out`` is where the table is written (default: a fresh folder under the
+    ``out`` is the store that holds the table (default: a fresh one under the
     session's shared checkpoint folder); the result is read back from it.
     """
-    cur = current_accidents(load_table(spark, root, C.ACCIDENTS))
-    return _write_and_read(spark, cur, "current_accidents", out)
+    rows = load_table(spark, root, C.ACCIDENTS).select(*ACCIDENT_COLS, "exec_date")
+    return _merge_new_dates(spark, rows, out, "current_accidents", current_accidents, upsert_accidents, "is_current")
 
 
 def service_history_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Builds and writes the service case history (every case, latest state)."""
-    hist = service_history(load_table(spark, root, C.SERVICE))
-    return _write_and_read(spark, hist, "service_history", out)
+    """Keeps the service case history (every case, latest state) up to date."""
+    rows = load_table(spark, root, C.SERVICE).select(*SERVICE_HISTORY_COLS, "exec_date")
+    return _merge_new_dates(spark, rows, out, "service_history", service_history, upsert_service_history, "in_window")
 
 
 def _merge_sql(table: str, key: str, cols: list[str], flag: str) -> str:

@@ -52,8 +52,9 @@ def read_polygons(shp: bytes) -> list[list[list[tuple[float, float]]] | None]:
     return out
 
 
-def read_dbf(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]:
-    """Records of a dBASE table as dicts of text (trailing blanks removed)."""
+def read_dbf(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str | None] | None]:
+    """Records of a dBASE table as dicts of text (trailing blanks removed);
+    None for a deleted record, so that the others keep their places."""
     n_rec, header_len, rec_len = struct.unpack("<IHH", dbf[4:12])
     fields = []
     pos = 32
@@ -66,6 +67,7 @@ def read_dbf(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]
     for i in range(n_rec):
         rec = dbf[header_len + i * rec_len: header_len + (i + 1) * rec_len]
         if not rec or rec[:1] == b"*":
+            rows.append(None)
             continue
         off = 1
         row = {}
@@ -94,7 +96,11 @@ def decode_archive(content: bytes, name_field: str) -> list[tuple[str | None, li
                 encoding = z.read(members[stem + ".cpg"]).decode("ascii").strip() or encoding
             shapes = read_polygons(shp)
             attrs = read_dbf(dbf, encoding)
+            if len(shapes) != len(attrs):
+                raise ValueError(f"{member} has {len(shapes)} shapes but {len(attrs)} attribute records")
             for shape, attr in zip(shapes, attrs):
+                if attr is None:
+                    continue
                 rings = [[{"x": x, "y": y} for x, y in ring] for ring in (shape or [])]
                 out.append((attr.get(name_field), rings))
     return out

@@ -6,8 +6,9 @@ Layout under a store root (any Hadoop URI)::
     <store>/_log/                                              append-only commit log
 
 A load writes its rows to a fresh version folder and then appends one row
-``(table, exec_date, version, rows, committed_at)`` to the commit log. Readers
-take, per date, the newest committed version; a load that stopped before its
+``(table, exec_date, version, rows, committed_at, sequence)`` to the commit log.
+Readers take, per date, the version committed last by ``sequence``, whatever the
+clock said; a load that stopped before its
 log row is invisible, and loading a date again supersedes the earlier load
 without touching other dates. Nothing is deleted: superseded versions stay on
 storage until an operator removes them.
@@ -35,9 +36,14 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("note", T.StringType()),
+    T.StructField("sequence", T.LongType()),
 ])
 
 
+# The partition of tables that are not dated.
+STATE_DATE = "1970-01-01"
+
+
 def _root(store: str) -> str:
     return store.rstrip("/")
 
@@ -66,7 +72,9 @@ def read_log(spark: SparkSession, store: str) -> DataFrame:
 def append_log(spark: SparkSession, store: str, table: str, exec_date, version: str,
                rows: int, note: str | None = None) -> None:
     """Records one finished load; the append is the commit point."""
-    row = [(table, as_date(exec_date), version, int(rows), _dt.datetime.now().replace(microsecond=0), note)]
+    last = read_log(spark, store).agg(F.max("sequence")).first()[0]
+    now = _dt.datetime.now().replace(microsecond=0)
+    row = [(table, as_date(exec_date), version, int(rows), now, note, (last or 0) + 1)]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path(store))
 
 
@@ -108,7 +116,7 @@ def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, e
 def latest_versions(spark: SparkSession, store: str, table: str) -> DataFrame:
     """(exec_date, version) of the newest committed load of each date."""
     log = read_log(spark, store).where(F.col("table") == table)
-    newest = log.groupBy("exec_date").agg(F.max(F.struct("committed_at", "version")).alias("_v"))
+    newest = log.groupBy("exec_date").agg(F.max(F.struct("sequence", "version")).alias("_v"))
     return newest.select("exec_date", F.col("_v.version").alias("version"))
 
 
@@ -139,6 +147,17 @@ def read_table(spark: SparkSession, store: str, table: str, base: DataFrame | No
     return out
 
 
+def read_state(spark: SparkSession, store: str, table: str) -> tuple[DataFrame | None, list[str]]:
+    """An undated table that every commit replaces as a whole, or None before
+    the first commit, and the notes of its commits."""
+    log = read_log(spark, store).where(F.col("table") == table)
+    commits = log.select("version", "note").orderBy(F.col("sequence").desc(), F.col("version").desc()).collect()
+    if not commits:
+        return None, []
+    path = f"{table_root(store, table)}/exec_date={STATE_DATE}/version={commits[0].version}"
+    return spark.read.parquet(path), [c.note for c in commits]
+
+
 def read_parts(spark: SparkSession, store: str, table: str) -> DataFrame | None:
     """Every committed load of an append-only table (all versions of all
     dates), or None before the first commit."""

@@ -192,10 +192,19 @@ def test_rerun_is_idempotent(spark, root, scratch_dir):
     assert got == {**base, "2021-09-18": once}
 
 
-def test_resume_after_stop_loads_each_file_once(spark, root, scratch_dir):
-    store = f"{scratch_dir}/resume"
-    first = I.resume_ingest_after_stop(spark, root, store=store, max_files=1)
-    assert first.count() == 1
+def test_resume_after_stop_loads_each_file_once(spark, root, scratch_dir, monkeypatch):
+    store, write, calls = f"{scratch_dir}/resume", ST.write_snapshot, []
+
+    def failing(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("made up for the test: storage is gone")
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(ST, "write_snapshot", failing)
+    with pytest.raises(OSError, match="storage is gone"):
+        I.resume_ingest_after_stop(spark, root, store=store)
+    monkeypatch.setattr(ST, "write_snapshot", write)
     done = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=store).collect()}
     again = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=store).collect()}
     once = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=f"{scratch_dir}/r1").collect()}
@@ -255,3 +264,45 @@ def test_uncommitted_load_is_invisible(spark, scratch_dir):
     ST.write_snapshot(spark, df.limit(1), store, "t", "2021-09-18")
     assert ST.read_snapshot_from_store(spark, store, "t", "2021-09-18").count() == 1
     assert ST.read_snapshot_from_store(spark, store, "t", dt.date(2021, 9, 19)).count() == 0
+
+
+def test_quotes_open_fields_only_at_their_start(spark):
+    # Made-up lines: an inch mark inside a field, private-use characters, a record over three lines.
+    text = ['a,b', '5" pipe,x', '"1,5"" pipe",\ue000\ue001\ue002', '"two', 'lines, ""q""', 'end",""', ',"z"tail', 'last"']
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(text)], "file_name string, line_no long, line string")
+    for block in (1, 2, 3, 100):
+        recs = V.assemble_records(lines, block).select("line_no", V.field_count("record").alias("n"), V.split_fields("record", 2).alias("f"))
+        assert [(r.line_no, r.n, r.f) for r in recs.orderBy("line_no").collect()] == [
+            (1, 2, ["a", "b"]), (2, 2, ['5" pipe', "x"]), (3, 2, ['1,5" pipe', "\ue000\ue001\ue002"]),
+            (4, 2, ['two\nlines, "q"\nend', ""]), (7, 2, [None, "ztail"]), (8, 1, ['last"', None]),
+        ]
+
+
+def test_a_file_that_ends_inside_quotes_fails_by_name(spark):
+    lines = spark.createDataFrame([("bad.csv", 1, "a"), ("bad.csv", 2, '"open'), ("bad.csv", 3, "x")], "file_name string, line_no long, line string")
+    with pytest.raises(Exception, match="inside a quoted field: bad.csv"):
+        V.assemble_records(lines).collect()
+
+
+def test_numbers_are_decimal_text(spark):
+    from pyspark.sql import types as T
+
+    rows = spark.createDataFrame([(t,) for t in ("1.5", "-2", "NaN", "Infinity", "1d", "0x1")], "t string")
+    assert [r[0] for r in rows.select(I.convert(rows.t, T.DoubleType())).collect()] == [1.5, -2.0, None, None, None, None]
+
+
+def test_the_last_load_wins_when_the_clock_goes_back(spark, scratch_dir, monkeypatch):
+    import datetime as dt
+
+    store = f"{scratch_dir}/clock"
+    ST.write_snapshot(spark, spark.range(1), store, "t", "2021-01-01")
+
+    class Earlier:
+        class datetime:
+            @staticmethod
+            def now():
+                return dt.datetime(2001, 1, 1)
+
+    monkeypatch.setattr(ST, "_dt", Earlier)
+    ST.write_snapshot(spark, spark.range(5), store, "t", "2021-01-01")
+    assert ST.read_table(spark, store, "t").count() == 5

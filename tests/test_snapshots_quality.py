@@ -127,3 +127,16 @@ def test_column_profile_of_service_snapshot_against_pandas(spark, root):
             assert r.blanks == blanks, c
         else:
             assert r.blanks is None
+
+
+def test_merging_twice_changes_nothing_and_new_dates_are_added(spark, root, scratch_dir):
+    from civicflow.plans import snapshots
+
+    accidents = spark.read.parquet(f"{root}/accident_reports.parquet")
+    some, store = f"{scratch_dir}/some", f"{scratch_dir}/merged"
+    accidents.where("exec_date < '2021-09-17'").write.parquet(f"{some}/accident_reports.parquet")
+    first = snapshots.merge_accident_snapshots(spark, some, store)
+    assert snapshots.merge_accident_snapshots(spark, some, store).inputFiles() == first.inputFiles()
+    grown = snapshots.merge_accident_snapshots(spark, root, store)
+    whole = snapshots.merge_accident_snapshots(spark, root)
+    assert grown.count() == whole.count() and grown.exceptAll(whole.select(*grown.columns)).count() == 0
