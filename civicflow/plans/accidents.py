@@ -121,6 +121,36 @@ FROM i WHERE bicycle_ind = 1 OR pedestrian_ind = 1 GROUP BY 1, 2
 """
 
 
+def district_accident_rates(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE) -> DataFrame:
+    """Incidents and serious injuries per incident, by year, for each police
+    precinct and for each district as a whole (precinct_id NULL)."""
+    inc = incidents(_acc(spark, root, exec_date),
+                    ["incident_id", "offense_id", "district_id", "precinct_id", TS, "seriously_injured"])
+    totals = [F.sum("accidents").alias("accidents"), F.sum("seriously_injured").alias("seriously_injured")]
+    precincts = inc.groupBy("district_id", "precinct_id", F.year(TS).cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("accidents"),
+        F.sum(F.coalesce("seriously_injured", F.lit(0))).alias("seriously_injured"),
+    )
+    districts = precincts.groupBy("district_id", "year").agg(*totals).withColumn("precinct_id", F.lit(None).cast("int"))
+    both = precincts.withColumn("level", F.lit("precinct")).unionByName(districts.withColumn("level", F.lit("district")))
+    return both.select(
+        "level", "district_id", "precinct_id", "year", "accidents", "seriously_injured",
+        (F.col("seriously_injured") / F.col("accidents")).alias("injury_rate"),
+    )
+
+
+DISTRICT_ACCIDENT_RATES_SQL = """
+WITH i AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY offense_id) AS rn
+    FROM accident_reports WHERE exec_date = DATE '2021-09-17') WHERE rn = 1),
+g AS (SELECT CASE WHEN grouping(precinct_id) = 1 THEN 'district' ELSE 'precinct' END AS level, district_id, precinct_id,
+    year(first_occurrence_date)::INTEGER AS year, count(*) AS accidents,
+    sum(coalesce(seriously_injured, 0))::BIGINT AS seriously_injured
+  FROM i GROUP BY GROUPING SETS ((district_id, precinct_id, year(first_occurrence_date)),
+                                 (district_id, year(first_occurrence_date))))
+SELECT *, seriously_injured / accidents::DOUBLE AS injury_rate FROM g
+"""
+
+
 # --- change over time -----------------------------------------------------------
 
 def year_over_year_by_area(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE) -> DataFrame:

@@ -3,8 +3,10 @@ that date to the report store."""
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicflow import config as C
 from civicflow.operators import regression as R
@@ -15,6 +17,9 @@ from civicflow.sources import store as ST
 from civicflow.sources.tables import as_date, load_table
 
 TS = "first_occurrence_date"
+# Reports on service requests; the others are on accidents.
+SERVICE_REPORTS = ("service_counts_by_area", "area_heat_table")
+log = logging.getLogger(__name__)
 
 
 def build_reports(accidents: DataFrame, service: DataFrame, areas: DataFrame) -> dict[str, DataFrame]:
@@ -42,23 +47,24 @@ def daily_run_reports(spark: SparkSession, root: str, exec_date=DEFAULT_RUN_DATE
     of the stored tables under ``root``), computes the reports from that
     date's snapshots and writes each to the store as ``report_<name>``.
 
-    Returns one row per step: ``(step, name, ok, rows)``.
+    Returns one row per step: ``(step, name, ok, rows)``. A report whose
+    dataset was not loaded is not written and marked as failed, as is one that
+    cannot be computed; the others go on.
     """
     store = store or C.run_dir(spark, "daily-run")
     d = as_date(exec_date)
     status = ingest_run_date(spark, root, d, store).collect()
+    loaded = {C.DATASET_TABLES[s.dataset] for s in status if s.ok and s.dataset in C.DATASET_TABLES}
     acc = ST.read_snapshot_from_store(spark, store, C.ACCIDENTS, d, base=load_table(spark, root, C.ACCIDENTS))
     srv = ST.read_snapshot_from_store(spark, store, C.SERVICE, d, base=load_table(spark, root, C.SERVICE))
     areas = load_table(spark, root, C.NEIGHBORHOODS)
+    steps = [("ingest", s.dataset, s.ok, s.rows) for s in status]
     for name, df in build_reports(acc, srv, areas).items():
-        ST.write_snapshot(spark, df, store, f"report_{name}", d)
-    reports = ST.read_log(spark, store).where(
-        F.col("table").startswith("report_") & (F.col("exec_date") == F.lit(d))
-    ).select(
-        F.lit("report").alias("step"), F.regexp_replace("table", "^report_", "").alias("name"),
-        F.lit(True).alias("ok"), "rows",
-    )
-    ingested = spark.createDataFrame(
-        [("ingest", s.dataset, s.ok, s.rows) for s in status], "step string, name string, ok boolean, rows bigint"
-    )
-    return ingested.unionByName(reports)
+        rows = None
+        if (C.SERVICE if name in SERVICE_REPORTS else C.ACCIDENTS) in loaded:
+            try:
+                rows = ST.write_snapshot(spark, df, store, f"report_{name}", d)["rows"]
+            except PySparkException:
+                log.exception("report %s of %s failed", name, d)
+        steps.append(("report", name, rows is not None, rows))
+    return spark.createDataFrame(steps, "step string, name string, ok boolean, rows bigint")

@@ -4,7 +4,7 @@ reading one run date, and SQL over the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow import config as C
@@ -256,3 +256,29 @@ def sql_over_snapshots(spark: SparkSession, root: str, sql: str = DEFAULT_SNAPSH
     """Runs the user's SQL over the stored snapshots and derived tables."""
     register_views(spark, root, exec_date)
     return spark.sql(sql)
+
+
+def snapshot_store_vacuum(spark: SparkSession, root: str, now: str = "2021-09-22 00:00:00",
+                          retention_days: int = 7) -> DataFrame:
+    """Stored versions that an operator may remove: a later load of the same
+    dataset and run date has replaced them for at least ``retention_days``.
+
+    Loads follow each other by version number, as the clock may run back; one
+    that never finished replaces nothing. Nothing is deleted here.
+    """
+    done = load_table(spark, root, "snapshot_versions").where(F.col("committed_at").isNotNull())
+    later = Window.partitionBy("dataset", "exec_date").orderBy("version")
+    until = F.lit(now).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(retention_days)} DAYS")
+    return done.withColumn("superseded_at", F.lead("committed_at").over(later)).where(
+        F.col("superseded_at") <= until
+    ).select("version", "dataset", "exec_date", "path", "size_bytes", "superseded_at")
+
+
+SNAPSHOT_STORE_VACUUM_SQL = """
+SELECT version, dataset, exec_date, path, size_bytes, superseded_at FROM (
+  SELECT *, (SELECT arg_min(n.committed_at, n.version) FROM snapshot_versions n
+             WHERE n.dataset = v.dataset AND n.exec_date = v.exec_date AND n.version > v.version
+               AND n.committed_at IS NOT NULL) AS superseded_at
+  FROM snapshot_versions v WHERE committed_at IS NOT NULL)
+WHERE superseded_at <= TIMESTAMP '2021-09-15 00:00:00'
+"""

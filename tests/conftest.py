@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["accident_reports", "service_requests", "neighborhoods", "bronze_lines", "deliveries"]
+TABLES = ["accident_reports", "service_requests", "neighborhoods", "bronze_lines", "deliveries", "snapshot_versions"]
 
 
 def data_root(scale: str = "sf0.01") -> str:

@@ -16,6 +16,7 @@ PAIRS = [
     (A.grid_cell_hotspots, A.GRID_CELL_HOTSPOTS_SQL),
     (A.rolling_area_counts, A.ROLLING_AREA_COUNTS_SQL),
     (A.anomalous_days, A.ANOMALOUS_DAYS_SQL),
+    (A.district_accident_rates, A.DISTRICT_ACCIDENT_RATES_SQL),
 ]
 
 

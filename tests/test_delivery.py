@@ -221,6 +221,14 @@ def test_daily_run_reports(spark, root, scratch_dir):
     assert got[("report", "seasonality_matrix")].rows == 12
 
 
+def test_reports_of_a_failed_load_are_marked_once(spark, root, scratch_dir):
+    from civicflow.plans.daily import daily_run_reports
+
+    for _ in range(2):
+        got = [r for r in daily_run_reports(spark, root, "2021-09-19", store=f"{scratch_dir}/f").collect() if r.step == "report"]
+        assert len(got) == len({r.name for r in got}) == 9 and not any(r.ok for r in got)
+
+
 def _tiny_root(spark, base, files):
     """A table root with crafted deliveries and lines (made up for the test)."""
     import datetime as dt

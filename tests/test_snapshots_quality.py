@@ -140,3 +140,11 @@ def test_merging_twice_changes_nothing_and_new_dates_are_added(spark, root, scra
     grown = snapshots.merge_accident_snapshots(spark, root, store)
     whole = snapshots.merge_accident_snapshots(spark, root)
     assert grown.count() == whole.count() and grown.exceptAll(whole.select(*grown.columns)).count() == 0
+
+
+def test_superseded_versions(spark, root, odd_root):
+    from civicflow.plans import snapshots
+
+    assert_same(snapshots.snapshot_store_vacuum(spark, root), duck(root, snapshots.SNAPSHOT_STORE_VACUUM_SQL))
+    listed = {r.version for r in snapshots.snapshot_store_vacuum(spark, odd_root, retention_days=1).collect()}
+    assert {r.version for r in snapshots.snapshot_store_vacuum(spark, odd_root, retention_days=8).collect()} <= listed
