@@ -100,7 +100,8 @@ def score_likeness(
     ids in ``target`` count once. Without targets the target model knows
     nothing and finds all bytes equally likely.
     """
-    chosen = target.select(id_col).distinct().withColumn("_target", F.lit(True))
+    # The ids grow with the corpus, so they are never broadcast: texts and ids meet by hash at every size.
+    chosen = target.select(id_col).distinct().withColumn("_target", F.lit(True)).hint("shuffle_hash")
     counts = count_trigrams(docs.select(id_col, text_col).join(chosen, id_col, "left"), "_target", text_col)
     # At most one row for each of the 2**24 trigrams, however large the corpus.
     table = counts.orderBy("code").toPandas()
