@@ -13,6 +13,10 @@ log row is invisible, and loading a date again supersedes the earlier load
 without touching other dates. Nothing is deleted: superseded versions stay on
 storage until an operator removes them.
 
+A load may also come in parts, such as one per delivered file: each part is
+recorded when it is complete, and readers see none of them until one commit
+publishes them together.
+
 A store may sit on top of a base table (a stored table with an ``exec_date``
 column): dates the log does not mention are read from the base.
 """
@@ -69,13 +73,14 @@ def read_log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path(store))
 
 
-def append_log(spark: SparkSession, store: str, table: str, exec_date, version: str,
-               rows: int, note: str | None = None) -> None:
-    """Records one finished load; the append is the commit point."""
+def append_log(spark: SparkSession, store: str, table: str, exec_date, versions: dict[str, int],
+               note: str | None = None) -> None:
+    """Records one finished load, given as the rows of each of its versions;
+    the append is the commit point."""
     last = read_log(spark, store).agg(F.max("sequence")).first()[0]
     now = _dt.datetime.now().replace(microsecond=0)
-    row = [(table, as_date(exec_date), version, int(rows), now, note, (last or 0) + 1)]
-    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path(store))
+    entries = [(table, as_date(exec_date), v, int(n), now, note, (last or 0) + 1) for v, n in versions.items()]
+    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path(store))
 
 
 def new_version() -> str:
@@ -84,7 +89,7 @@ def new_version() -> str:
 
 def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, exec_date,
                    note: str | None = None, metrics: dict[str, Column] | None = None,
-                   drop: tuple[str, ...] = ()) -> dict:
+                   drop: tuple[str, ...] = (), part: bool = False) -> dict:
     """Stores ``df`` (without an exec_date column, or with it equal to the run
     date) as table ``table``'s snapshot for ``exec_date``, replacing an
     earlier load of that date for readers.
@@ -92,7 +97,8 @@ def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, e
     The row count and any extra ``metrics`` (aggregate Columns over ``df``)
     are observed while the rows are written -- no second pass -- and the
     metrics are kept, as JSON, in the note of the load's commit-log row.
-    Columns in ``drop`` feed the metrics only and are not stored.
+    Columns in ``drop`` feed the metrics only and are not stored. A ``part`` is
+    recorded but stays unseen until :func:`publish_parts` commits it.
     Returns ``{"version", "rows", **metrics}``.
     """
     d = as_date(exec_date)
@@ -109,15 +115,32 @@ def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, e
     text = note
     if values:
         text = json.dumps({"note": note, "metrics": values}) if note else json.dumps({"metrics": values})
-    append_log(spark, store, table, d, version, rows, text)
+    append_log(spark, store, parts_of(table) if part else table, d, {version: rows}, text)
     return {"version": version, "rows": rows, **values}
 
 
+def parts_of(table: str) -> str:
+    """The name under which the log records a table's parts."""
+    return f"{table}/parts"
+
+
+def publish_parts(spark: SparkSession, store: str, table: str, exec_date, versions: dict[str, int]) -> None:
+    """Makes recorded parts (version to rows) the snapshot of one run date, all
+    at once. Does nothing if they were published together before, so that a
+    rerun does not replace a later load."""
+    d = as_date(exec_date)
+    log = read_log(spark, store).where((F.col("table") == table) & (F.col("exec_date") == F.lit(d)))
+    before = log.groupBy("sequence").agg(F.collect_set("version").alias("versions")).collect()
+    if not any(set(r.versions) == set(versions) for r in before):
+        append_log(spark, store, table, d, versions)
+
+
 def latest_versions(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """(exec_date, version) of the newest committed load of each date."""
+    """(exec_date, version) of the newest committed load of each date; a load
+    published in parts has several versions."""
     log = read_log(spark, store).where(F.col("table") == table)
-    newest = log.groupBy("exec_date").agg(F.max(F.struct("sequence", "version")).alias("_v"))
-    return newest.select("exec_date", F.col("_v.version").alias("version"))
+    newest = log.groupBy("exec_date").agg(F.max("sequence").alias("sequence"))
+    return log.join(newest, ["exec_date", "sequence"], "left_semi").select("exec_date", "version")
 
 
 def read_table(spark: SparkSession, store: str, table: str, base: DataFrame | None = None) -> DataFrame:
@@ -133,7 +156,7 @@ def read_table(spark: SparkSession, store: str, table: str, base: DataFrame | No
         chosen = data.join(F.broadcast(latest), ["exec_date", "version"], "left_semi").select(*keep)
         parts.append(chosen)
     if base is not None:
-        own = base.join(F.broadcast(latest.select("exec_date")), "exec_date", "left_anti").select(*base.columns)
+        own = base.join(F.broadcast(latest.select("exec_date").distinct()), "exec_date", "left_anti").select(*base.columns)
         if parts:
             cols = parts[0].columns
             parts.append(own.select(*cols))

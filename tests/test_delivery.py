@@ -31,7 +31,7 @@ def test_records_match_csv_module(spark, root, block):
     by_file = {}
     for r in lines.collect():
         by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
-    hdrs = V.headers(lines)
+    hdrs = V.collect_headers(lines)
     recs = V.data_records(lines, hdrs, block_lines=block)
     for fname, ls in by_file.items():
         ls.sort()
@@ -65,7 +65,7 @@ def test_field_rules_on_crafted_lines(spark):
         ("f.csv", 12, 'end",z,,'),
     ]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
-    hdrs = V.headers(lines)
+    hdrs = V.collect_headers(lines)
     for block in (2, 5, 100):
         got = V.data_records(lines, hdrs, block_lines=block).select(
             "line_no", "record", V.field_count("record").alias("nf"), V.split_fields("record", 4).alias("f")
@@ -245,6 +245,46 @@ def _tiny_root(spark, base, files):
     return base
 
 
+def test_quarantine_judges_records_by_their_own_header(spark, scratch_dir):
+    # Made-up files: swapped columns, one column more, and one announced file that never arrived.
+    files = {
+        "a.csv": ["Incident ID,Offense ID", "1,10", "x,11", "2,20,extra"],
+        "b.csv": ["Offense ID,Incident ID", "30,3", "31,y"],
+        "c.csv": ["Incident ID,Offense ID,Note", "4,40,fits"],
+    }
+    store = f"{scratch_dir}/own"
+    root = _tiny_root(spark, f"{scratch_dir}/q", files)
+    got = sorted(tuple(r) for r in I.quarantine_bad_records(spark, root, store=store).collect())
+    assert got == [
+        ("a.csv", 3, "bad_value", "incident_id", "x,11"), ("a.csv", 4, "field_count", None, "2,20,extra"),
+        ("b.csv", 3, "bad_value", "incident_id", "31,y"),
+    ]
+    assert ST.read_log(spark, store).where("table = 'accident_reports'").count() == 0
+    partial = _tiny_root(spark, f"{scratch_dir}/q2", {"a.csv": files["a.csv"], "b.csv": []})
+    assert I.quarantine_bad_records(spark, partial, store=f"{scratch_dir}/own2").count() == 2
+    assert ST.read_log(spark, f"{scratch_dir}/own2").where("table = 'accident_reports'").count() == 0
+
+
+def test_readers_see_all_files_of_a_resumed_load_once(spark, scratch_dir, monkeypatch):
+    files = {"a.csv": ["Incident ID,Offense ID", "1,10", "2,20"], "b.csv": ["INCIDENT_ID,OFFENSE_ID", "3,30"]}
+    root, store = _tiny_root(spark, f"{scratch_dir}/r", files), f"{scratch_dir}/seen"
+    publish = ST.publish_parts
+    monkeypatch.setattr(ST, "publish_parts", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        I.resume_ingest_after_stop(spark, root, store=store)
+    assert ST.latest_versions(spark, store, "accident_reports").count() == 0
+    monkeypatch.setattr(ST, "publish_parts", publish)
+    for _ in range(2):
+        loads = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=store).collect()}
+        assert loads == {"a.csv": 2, "b.csv": 1}
+        seen = ST.read_table(spark, store, "accident_reports")
+        assert sorted(r.offense_id for r in seen.collect()) == ["10", "20", "30"]
+    # A later load of the date stays in place when the finished run is started again.
+    ST.write_snapshot(spark, seen.limit(1), store, "accident_reports", "2021-09-18")
+    I.resume_ingest_after_stop(spark, root, store=store)
+    assert ST.read_table(spark, store, "accident_reports").count() == 1
+
+
 def test_header_mismatch_and_partial_arrival(spark, scratch_dir):
     root = _tiny_root(spark, f"{scratch_dir}/t1", {
         "a.csv": ["Incident ID,Offense ID", "1,10"],
