@@ -22,6 +22,8 @@ SERVICE = "service_requests"
 NEIGHBORHOODS = "neighborhoods"
 BRONZE_LINES = "bronze_lines"
 DELIVERIES = "deliveries"
+UPDATE_LINES = "update_lines"
+UPDATE_FILES = "update_files"
 
 # Delivered dataset name -> stored table it feeds.
 DATASET_TABLES = {

@@ -250,3 +250,32 @@ def ols_factor_plus_trend_forecast(df: DataFrame, y: str, factor: str, x: str, a
         factor,
         (F.col("_ym") + F.col("slope") * (F.lit(float(at)) - F.col("_xm"))).alias("forecast"),
     )
+
+
+def factor_plus_trend_intervals(df: DataFrame, y: str, factor: str, trend: str, at: float, level: float) -> DataFrame:
+    """Per level of ``factor``: the forecast at ``trend = at`` and the bounds
+    of its prediction interval, from the fit of ``y`` on both with intercept.
+
+    Around its level's means an observation follows one common slope, so a
+    forecast's leverage is ``1 / n_j + (at - mean trend_j)^2 / Sxx``, with the
+    sums of squares taken within levels. A slope that the data do not determine
+    gives NULL, as do bounds without residual degrees of freedom.
+    """
+    x, v = F.col(trend).cast("double"), F.col(y).cast("double")
+    n = F.count(F.lit(1))
+    levels = df.groupBy(factor).agg(
+        n.alias("n_j"), F.avg(x).alias("x_j"), F.avg(v).alias("y_j"), (n * F.var_pop(x)).alias("xx"),
+        (n * F.var_pop(v)).alias("yy"), (n * F.covar_pop(x, v)).alias("xy"),
+    )
+    over = Window.partitionBy()  # over the level rows only
+    sums = {c: F.sum(c).over(over) for c in ("xx", "yy", "xy")}
+    fit = levels.withColumns({**sums, "df": (F.sum("n_j").over(over) - F.count(F.lit(1)).over(over) - 1).cast("double")})
+    slope = F.when(F.col("xx") > 0, F.col("xy") / F.col("xx"))
+    ahead = F.lit(float(at)) - F.col("x_j")
+    sse = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0))
+    spread = F.sqrt(sse / F.col("df") * (1 + 1 / F.col("n_j") + ahead * ahead / F.col("xx")))
+    fit = fit.select(factor, "df", (F.col("y_j") + slope * ahead).alias("forecast"),
+                     F.when((F.col("df") > 0) & (F.col("xx") > 0), spread).alias("spread"))
+    width = F.col("spread") * _nan_to_null(D.t_quantile_udf(F.lit((1 + level) / 2), F.greatest("df", F.lit(1.0))))
+    return fit.withColumn("width", width).select(
+        factor, "forecast", (F.col("forecast") - F.col("width")).alias("lower"), (F.col("forecast") + F.col("width")).alias("upper"))

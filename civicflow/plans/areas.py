@@ -20,7 +20,7 @@ from civicflow.functions.geometry import polygon_area, polygon_centroid
 from civicflow.operators.rows import incidents
 from civicflow.operators.shares import competition_rank, top_k
 from civicflow.operators.spatial import locate_points
-from civicflow.sources.tables import load_snapshot, load_table
+from civicflow.sources.tables import load_snapshot, load_table, midnight
 
 
 def _areas(spark: SparkSession, root: str) -> DataFrame:
@@ -381,3 +381,68 @@ def neighborhood_name_reconciliation(spark: SparkSession, root: str, exec_date=C
 
     raw = names(C.ACCIDENTS, "neighborhood_id").unionByName(names(C.SERVICE, "neighborhood"))
     return reconcile_names(raw, _areas(spark, root))
+
+
+# --- accidents around service requests ------------------------------------------------
+
+def accidents_around_requests(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE,
+                              radius: float = 0.002, days: int = 28) -> DataFrame:
+    """Accidents near service requests in the ``days`` before and after each,
+    by request type, to see whether reported problems go with accidents.
+
+    Only cases with ``days`` of accidents after them count. Places and times
+    are cut into cells twice as wide as the reach; a case looks into the at most
+    eight cells that it reaches, so each near pair meets in one cell.
+    """
+    reach = F.expr(f"INTERVAL {int(days)} DAYS")
+    rows = load_snapshot(spark, root, C.SERVICE, exec_date).where("longitude IS NOT NULL AND latitude IS NOT NULL")
+    cases = rows.groupBy("case_id").agg(
+        F.max(F.struct("request_type", "longitude", "latitude", F.col("case_created_dttm").alias("created"))).alias("c")
+    ).select("c.*").where(F.col("created") <= midnight(exec_date) - reach)
+    when = F.col("first_occurrence_date")
+    near = incidents(load_snapshot(spark, root, C.ACCIDENTS, exec_date), ["geo_lon", "geo_lat", "first_occurrence_date"])
+    near = near.where(when.isNotNull() & F.col("geo_lon").isNotNull() & F.col("geo_lat").isNotNull()
+                      & ~((F.col("geo_lon") == 0) & (F.col("geo_lat") == 0)))
+
+    def day(t):
+        return F.unix_date(F.to_date(t))
+
+    def cell(value, size):
+        return F.floor(value / (2 * size))
+
+    def reached(value, size, margin):
+        return F.explode(F.sequence(cell(value - size - margin, size), cell(value + size + margin, size)))
+
+    spread = cases.withColumn("_x", reached(F.col("longitude"), radius, 1e-9)).withColumn(
+        "_y", reached(F.col("latitude"), radius, 1e-9)).withColumn("_t", reached(day("created"), days, 0))
+    near = near.select("geo_lon", "geo_lat", when.alias("at"), cell(F.col("geo_lon"), radius).alias("_x"),
+                       cell(F.col("geo_lat"), radius).alias("_y"), cell(day(when), days).alias("_t"))
+    apart = F.hypot(F.col("geo_lon") - F.col("longitude"), F.col("geo_lat") - F.col("latitude"))
+    at, created = F.col("at"), F.col("created")
+    pairs = spread.join(near, ["_x", "_y", "_t"]).where(
+        (apart <= radius) & (at >= created - reach) & (at < created + reach)
+    ).select("request_type", F.lit(0).alias("case"), (at < created).cast("int").alias("before"), (at >= created).cast("int").alias("after"))
+    none = F.lit(0)
+    every = cases.select("request_type", F.lit(1).alias("case"), none.alias("before"), none.alias("after"))
+    out = every.unionByName(pairs).groupBy("request_type").agg(
+        F.sum("case").alias("cases"), F.sum("before").alias("before"), F.sum("after").alias("after"))
+    change = 100.0 * (F.col("after") - F.col("before")) / F.when(F.col("before") > 0, F.col("before"))
+    return out.withColumn("change_pct", change)
+
+
+ACCIDENTS_AROUND_REQUESTS_SQL = """
+WITH c AS (SELECT * FROM (SELECT DISTINCT ON (case_id) case_id, request_type, longitude, latitude, case_created_dttm AS created
+             FROM service_requests WHERE exec_date = DATE '2021-09-17' AND longitude IS NOT NULL AND latitude IS NOT NULL
+             ORDER BY case_id, request_type DESC NULLS LAST, longitude DESC, latitude DESC, created DESC)
+           WHERE created <= TIMESTAMP '2021-09-17' - INTERVAL 28 DAYS),
+a AS (SELECT * FROM (SELECT DISTINCT ON (incident_id) geo_lon, geo_lat, first_occurrence_date AS happened
+             FROM accident_reports WHERE exec_date = DATE '2021-09-17' ORDER BY incident_id, offense_id)
+      WHERE happened IS NOT NULL AND geo_lon IS NOT NULL AND geo_lat IS NOT NULL AND NOT (geo_lon = 0 AND geo_lat = 0)),
+p AS (SELECT c.case_id, count(*) FILTER (WHERE happened < created) AS before, count(*) FILTER (WHERE happened >= created) AS after
+      FROM c JOIN a ON abs(geo_lon - longitude) <= 0.0021 AND abs(geo_lat - latitude) <= 0.0021
+       AND sqrt((geo_lon - longitude) ** 2 + (geo_lat - latitude) ** 2) <= 0.002
+       AND happened >= created - INTERVAL 28 DAYS AND happened < created + INTERVAL 28 DAYS GROUP BY 1),
+t AS (SELECT request_type, count(*) AS cases, coalesce(sum(before), 0)::BIGINT AS before, coalesce(sum(after), 0)::BIGINT AS after
+      FROM c LEFT JOIN p USING (case_id) GROUP BY 1)
+SELECT *, 100.0 * (after - before) / nullif(before, 0) AS change_pct FROM t
+"""

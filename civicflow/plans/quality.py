@@ -77,25 +77,27 @@ def column_profile(df: DataFrame, skip=("exec_date",)) -> DataFrame:
     """Per column: rows, NULLs, blanks (text that is empty or white space;
     NULL for other types) and distinct non-NULL values (exact)."""
     cols = [f for f in df.schema.fields if f.name not in skip]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(cols):
-        c = F.col(f.name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count(F.when(c.rlike(r"^\s*$"), 1)).alias(f"_b{i}"))
-        else:
-            aggs.append(F.lit(None).cast("bigint").alias(f"_b{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(
-            F.lit(f.name).alias("column_name"), F.col("_rows").alias("rows"),
-            F.col(f"_n{i}").alias("nulls"), F.col(f"_b{i}").cast("bigint").alias("blanks"),
-            F.col(f"_d{i}").alias("distinct"),
-        )
-        for i, f in enumerate(cols)
-    ])
-    return one.select(F.inline(entries))
+    text = [f.name for f in cols if isinstance(f.dataType, T.StringType)]
+
+    def value(f: T.StructField):
+        # Adding zero makes negative zero equal to zero as text too.
+        number = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        return (F.col(f.name) + 0.0 if number else F.col(f.name)).cast("string")
+
+    # Narrow (column, value) rows, counted before anything else is done with them.
+    narrow = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), value(f).alias("value")) for f in cols])))
+    counted = narrow.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value").rlike(r"^\s*$"), F.col("n"))).alias("blanks"), F.count("value").alias("distinct"),
+    )
+    names = df.sparkSession.createDataFrame([(f.name,) for f in cols], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("rows", zero).alias("rows"), F.coalesce("nulls", zero).alias("nulls"),
+        F.when(F.col("column_name").isin(text), F.coalesce("blanks", zero)).alias("blanks"),
+        F.coalesce("distinct", zero).alias("distinct"),
+    )
 
 
 def column_quality_profile(spark: SparkSession, root: str, table: str = C.ACCIDENTS,
@@ -273,3 +275,64 @@ UNION ALL SELECT 'closed_before_created', 'service_requests',
 UNION ALL SELECT 'created_in_future', 'service_requests',
   (SELECT count(*) FROM s WHERE case_created_dttm >= TIMESTAMP '2021-09-17 00:00:00')
 """
+
+
+# --- drift of category columns -----------------------------------------------------
+
+WATCHED_COLUMNS = {
+    C.ACCIDENTS: ["top_traffic_accident_offense", "neighborhood_id", "road_description", "road_condition", "light_condition"],
+    C.SERVICE: ["case_status", "case_source", "first_call_resolution", "agency", "request_type", "neighborhood"],
+}
+
+
+def value_drift(table: DataFrame, columns: list[str]) -> DataFrame:
+    """How far each column's mix of values moved from the run date before:
+    half the sum of the shares' absolute differences (0 same mix, 1 nothing in
+    common), and the number of values gained and lost. NULL is a value.
+
+    Rows are counted per value first; the rest works on these counts.
+    """
+    narrow = table.select("exec_date", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
+    counts = narrow.groupBy("exec_date", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    dates = table.groupBy("exec_date").agg(F.count(F.lit(1)).alias("rows"))
+    order = Window.orderBy("exec_date")  # over one row per run date
+    dates = dates.withColumns({"before": F.lag("exec_date").over(order), "after": F.lead("exec_date").over(order)})
+    shares = counts.join(dates, "exec_date").withColumn("share", F.col("n") / F.col("rows"))
+    # Every share counts for its own date and, as the earlier one, for the next.
+    none = F.lit(0.0)
+    sides = shares.select("column_name", "value", F.inline(F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("exec_date")).alias("exec_date"), F.col("share").alias("now"), none.alias("then")),
+        F.struct(F.col("after").alias("exec_date"), none.alias("now"), F.col("share").alias("then")),
+    ))).where(F.col("exec_date").isNotNull())
+    values = sides.groupBy("column_name", "exec_date", "value").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+    return values.groupBy("column_name", "exec_date").agg(
+        (F.sum(F.abs(F.col("now") - F.col("then"))) / 2).alias("drift"),
+        F.count_if(F.col("then") == 0).alias("new_values"), F.count_if(F.col("now") == 0).alias("lost_values"),
+    )
+
+
+def snapshot_drift_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of the category columns of both stored tables between run dates."""
+    parts = [value_drift(load_table(spark, root, t), cols).select(F.lit(t).alias("table_name"), "*")
+             for t, cols in WATCHED_COLUMNS.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def _drift_sql() -> str:
+    parts = []
+    for table, columns in WATCHED_COLUMNS.items():
+        for c in columns:
+            parts.append(f"""
+SELECT '{table}' AS table_name, '{c}' AS column_name, exec_date, sum(abs(a - b)) / 2 AS drift,
+  count(*) FILTER (WHERE b = 0) AS new_values, count(*) FILTER (WHERE a = 0) AS lost_values
+FROM (SELECT p.exec_date, t.{c} AS v, count(*) FILTER (WHERE t.exec_date = p.exec_date) / any_value(p.n) AS a,
+        count(*) FILTER (WHERE t.exec_date = p.before) / any_value(p.n_before) AS b
+      FROM (SELECT exec_date, count(*) AS n, lag(exec_date) OVER (ORDER BY exec_date) AS before,
+              lag(count(*)) OVER (ORDER BY exec_date) AS n_before FROM {table} GROUP BY 1) p
+      JOIN {table} t ON t.exec_date IN (p.exec_date, p.before) WHERE p.before IS NOT NULL GROUP BY 1, 2)
+GROUP BY exec_date""")
+    return "\nUNION ALL".join(parts)
+
+
+SNAPSHOT_DRIFT_MONITOR_SQL = _drift_sql()

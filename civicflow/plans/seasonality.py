@@ -196,6 +196,20 @@ FROM m, s
 """
 
 
+def monthly_forecast_intervals(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE, start=C.DEFAULT_START,
+                               end=C.DEFAULT_END, year: int | None = None, level: float = 0.95) -> DataFrame:
+    """Next year's monthly accident totals with their prediction intervals.
+
+    Same model as :func:`monthly_forecast`. All twelve months are listed; what
+    the data do not determine is NULL.
+    """
+    target = year if year is not None else as_date(end).year
+    obs = monthly_counts(_accidents(spark, root, exec_date, [TS]), TS, start, end)
+    fc = R.factor_plus_trend_intervals(obs, "count", "mth", "year", target, level)
+    months = spark.range(1, 13).select(F.col("id").cast("int").alias("mth"))
+    return months.join(fc, "mth", "left").select("mth", month_abbrev("mth").alias("month_name"), "forecast", "lower", "upper")
+
+
 # --- road conditions ---------------------------------------------------------
 
 def condition_shares(events: DataFrame, category: str, ts: str, years, months=None) -> DataFrame:

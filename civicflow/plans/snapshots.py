@@ -85,6 +85,89 @@ def service_history_merge(spark: SparkSession, root: str, out: str | None = None
     return _merge_new_dates(spark, rows, out, "service_history", service_history, upsert_service_history, "in_window")
 
 
+def publish_accident_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replaces the published accident table by each stored snapshot in turn,
+    earliest first, and returns it as readers then see it.
+
+    The table lives in the store ``out``; readers switch to a new version when
+    it is complete and see nothing of the one before.
+    """
+    store = out or C.run_dir(spark, "published")
+    rows = load_table(spark, root, C.ACCIDENTS)
+    for date in sorted(r[0] for r in rows.select("exec_date").distinct().collect()):
+        snapshot = rows.where(F.col("exec_date") == F.lit(date))
+        ST.write_snapshot(spark, snapshot, store, "published_accidents", ST.STATE_DATE, note=str(date))
+    published, _ = ST.read_state(spark, store, "published_accidents")
+    return rows.limit(0) if published is None else published
+
+
+PUBLISH_ACCIDENT_TABLE_SQL = """
+SELECT * FROM accident_reports WHERE exec_date = (SELECT max(exec_date) FROM accident_reports)
+"""
+
+
+# --- version history -------------------------------------------------------------
+
+def version_periods(rows: DataFrame, cols: list[str], dates: list, still_valid: DataFrame | None = None) -> DataFrame:
+    """The periods in which each distinct combination of ``cols`` was present.
+
+    ``dates`` are the run dates of ``rows`` in order. ``still_valid`` holds the
+    periods open at the first of them, which go on from there. A version keeps
+    one number per run date, so a group stays small however often rows repeat.
+    """
+    at = F.array(*[F.lit(d) for d in dates])
+    present = rows.select(*cols, F.array_position(at, F.col("exec_date")).cast("int").alias("_at"),
+                          F.lit(None).cast("date").alias("_since"))
+    if still_valid is not None:
+        present = present.unionByName(still_valid.select(*cols, F.lit(1).alias("_at"), F.col("valid_from").alias("_since")))
+    versions = present.groupBy(*cols).agg(F.sort_array(F.collect_set("_at")).alias("_at"), F.min("_since").alias("_since"))
+    first = F.filter("_at", lambda p: ~F.array_contains("_at", p - 1))
+    last = F.filter("_at", lambda p: ~F.array_contains("_at", p + 1))
+    periods = versions.select(*cols, "_since", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("_p"))
+    began = F.get(at, F.col("_p.first") - 1)
+    return periods.select(
+        *cols, F.when(F.col("_p.first") == 1, F.coalesce("_since", began)).otherwise(began).alias("valid_from"),
+        F.get(at, F.col("_p.last")).alias("valid_to"),
+    )
+
+
+def accident_version_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keeps every version of every accident record with the run dates from
+    which and until which it was valid (``valid_to`` NULL: still valid).
+
+    ``out`` is the store of the history. New run dates are added to it, from
+    the open periods and the new snapshots alone; a snapshot that arrives after
+    later ones makes the history be built again.
+    """
+    store = out or C.run_dir(spark, "version-history")
+    rows = load_table(spark, root, C.ACCIDENTS).select(*ACCIDENT_COLS, "exec_date")
+    stored, notes = ST.read_state(spark, store, "accident_versions")
+    dates = sorted(r[0] for r in rows.select("exec_date").distinct().collect())
+    merged = {as_date(date) for note in notes for date in note.split(",")}
+    new = [d for d in dates if d not in merged]
+    if new:
+        if merged and min(new) > max(merged):
+            added = rows.where(F.col("exec_date").isin(new))
+            open_ = stored.where(F.col("valid_to").isNull())
+            table = stored.where(F.col("valid_to").isNotNull()).unionByName(
+                version_periods(added, ACCIDENT_COLS, [max(merged), *new], open_))
+        else:
+            table = version_periods(rows, ACCIDENT_COLS, dates)
+        ST.write_snapshot(spark, table, store, "accident_versions", ST.STATE_DATE, note=",".join(map(str, new)))
+        stored, _ = ST.read_state(spark, store, "accident_versions")
+    return version_periods(rows, ACCIDENT_COLS, [as_date(ST.STATE_DATE)]) if stored is None else stored
+
+
+ACCIDENT_VERSION_HISTORY_SQL = f"""
+WITH d AS (SELECT exec_date, row_number() OVER (ORDER BY exec_date) AS n FROM (SELECT DISTINCT exec_date FROM accident_reports)),
+r AS (SELECT DISTINCT a.*, d.n FROM accident_reports a JOIN d USING (exec_date)),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY {", ".join(ACCIDENT_COLS)} ORDER BY n) AS island FROM r),
+p AS (SELECT {", ".join(ACCIDENT_COLS)}, min(exec_date) AS valid_from, max(n) AS last FROM g
+      GROUP BY {", ".join(ACCIDENT_COLS)}, island)
+SELECT {", ".join(ACCIDENT_COLS)}, valid_from, d.exec_date AS valid_to FROM p LEFT JOIN d ON d.n = p.last + 1
+"""
+
+
 def _merge_sql(table: str, key: str, cols: list[str], flag: str) -> str:
     listed = ", ".join(cols)
     order = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != key)
@@ -184,15 +267,20 @@ def case_status_transitions(spark: SparkSession, root: str, d1=C.DEFAULT_PREVIOU
     snapshot is left out; NULL status is a value of its own.
     """
     d1, d2 = as_date(d1), as_date(d2)
-    sr = load_table(spark, root, C.SERVICE).where(F.col("exec_date").isin(d1, d2)).dropDuplicates()
-    per = sr.groupBy("case_id").agg(
-        F.count(F.when(F.col("exec_date") == F.lit(d1), 1)).alias("_n1"),
-        F.count(F.when(F.col("exec_date") == F.lit(d2), 1)).alias("_n2"),
-        F.max(F.when(F.col("exec_date") == F.lit(d1), F.struct("case_status"))).alias("_s1"),
-        F.max(F.when(F.col("exec_date") == F.lit(d2), F.struct("case_status"))).alias("_s2"),
-    ).where((F.col("_n1") == 1) & (F.col("_n2") == 1))
-    return per.groupBy(
-        F.col("_s1.case_status").alias("from_status"), F.col("_s2.case_status").alias("to_status")
+    rows = load_table(spark, root, C.SERVICE).where(F.col("exec_date").isin(d1, d2))
+
+    def states(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("case_id").agg(*[a for i, d in ((1, d1), (2, d2)) for a in (
+            F.count_if(F.col("exec_date") == F.lit(d)).alias(f"n{i}"),
+            F.max(F.when(F.col("exec_date") == F.lit(d), F.struct("case_status"))).alias(f"s{i}"),
+        )])
+
+    # Most cases have one row per date; whole rows are compared for the others only.
+    cases = states(rows.select("case_id", "case_status", "exec_date")).where("n1 > 0 AND n2 > 0")
+    repeated = cases.where("n1 > 1 OR n2 > 1").select("case_id")
+    compared = states(rows.join(repeated, "case_id", "left_semi").dropDuplicates())
+    return cases.unionByName(compared).where("n1 = 1 AND n2 = 1").groupBy(
+        F.col("s1.case_status").alias("from_status"), F.col("s2.case_status").alias("to_status")
     ).agg(F.count(F.lit(1)).alias("cases"))
 
 

@@ -107,7 +107,8 @@ def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, e
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
     extra = metrics or {}
     observed = df.observe(obs, F.count(F.lit(1)).alias("_rows"), *[c.alias(k) for k, c in extra.items()])
-    data = observed.drop(*drop, "exec_date")
+    # An undated table may hold its rows' own run dates.
+    data = observed.drop(*drop) if d == as_date(STATE_DATE) else observed.drop(*drop, "exec_date")
     data.write.mode("errorifexists").parquet(path)
     got = obs.get
     rows = int(got["_rows"])

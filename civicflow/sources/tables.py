@@ -66,3 +66,9 @@ def snapshot(df: DataFrame, exec_date) -> DataFrame:
 
 def load_snapshot(spark: SparkSession, root: str, name: str, exec_date) -> DataFrame:
     return snapshot(load_table(spark, root, name), exec_date)
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new folder and read back, for rows that are used more than once."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
