@@ -130,32 +130,27 @@ _DIAG_SCHEMA = (
 )
 
 
-def _skewtest_z(b1: float, n: float) -> float:
-    y = b1 * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / (
-        (n - 2.0) * (n + 5) * (n + 7) * (n + 9)
-    )
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
-
-
-def _kurtosistest_z(b2: float, n: float) -> float:
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (b2 - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(
-        (6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))
-    )
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1.0 + 4.0 / sqrtbeta1 ** 2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
-        return math.nan
-    term2 = math.copysign(abs((1.0 - 2.0 / a) / denom) ** (1.0 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
+def skewness_score(skew: float, n: float) -> float:
+    """A sample's skewness as a standard normal score, if the population is
+    normal (D'Agostino 1970): a Johnson curve with the variance and kurtosis
+    that the skewness of ``n`` normal values has."""
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 18 * (n * n + 27 * n - 70) / (variance * (n + 5) * (n + 7) * (n + 9))
+    square = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(skew * math.sqrt((square - 1) / (2 * variance))) / math.sqrt(math.log(square) / 2)
+
+
+def kurtosis_score(kurtosis: float, n: float) -> float:
+    """A sample's (Pearson) kurtosis as a standard normal score, if the
+    population is normal (Anscombe and Glynn 1983): a chi-square curve with the
+    same first three moments, made normal by its cube root."""
+    mean = 3 - 6 / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skew = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + (16 / skew + 8 * math.sqrt(1 + 4 / skew**2)) / skew
+    ratio = (1 - 2 / freedom) / (1 + (kurtosis - mean) * math.sqrt(2 / (variance * (freedom - 4))))
+    unit = 2 / (9 * freedom)
+    return (1 - unit - float(np.cbrt(ratio))) / math.sqrt(unit)
 
 
 def _diagnose(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -167,7 +162,7 @@ def _diagnose(pdf: pd.DataFrame) -> pd.DataFrame:
     ok = n >= 8 and skew is not None and not pd.isna(skew) and not pd.isna(kurt)
     if ok:
         try:
-            k2 = _skewtest_z(skew, n) ** 2 + _kurtosistest_z(kurt, n) ** 2
+            k2 = skewness_score(skew, n) ** 2 + kurtosis_score(kurt, n) ** 2
         except (ValueError, ZeroDivisionError):
             k2 = math.nan
         jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,6 +45,8 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+# Threads of one session commit in turn, so that each gets its own sequence number.
+_COMMITS = threading.Lock()
 # The partition of tables that are not dated.
 STATE_DATE = "1970-01-01"
 
@@ -77,10 +80,11 @@ def append_log(spark: SparkSession, store: str, table: str, exec_date, versions:
                note: str | None = None) -> None:
     """Records one finished load, given as the rows of each of its versions;
     the append is the commit point."""
-    last = read_log(spark, store).agg(F.max("sequence")).first()[0]
-    now = _dt.datetime.now().replace(microsecond=0)
-    entries = [(table, as_date(exec_date), v, int(n), now, note, (last or 0) + 1) for v, n in versions.items()]
-    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path(store))
+    with _COMMITS:
+        last = read_log(spark, store).agg(F.max("sequence")).first()[0]
+        now = _dt.datetime.now().replace(microsecond=0)
+        entries = [(table, as_date(exec_date), v, int(n), now, note, (last or 0) + 1) for v, n in versions.items()]
+        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path(store))
 
 
 def new_version() -> str:

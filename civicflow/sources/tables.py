@@ -9,6 +9,7 @@ column. Paths are passed through untouched so any Hadoop URI works
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table (all snapshots)."""
+def load_table(spark: SparkSession, root: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Read one stored table (all snapshots). Reports also take the tables
+    themselves, by name, in place of the folder that holds them."""
+    if isinstance(root, Mapping):
+        return root[name]
     return spark.read.parquet(table_path(root, name))
 
 

@@ -216,7 +216,7 @@ def test_daily_run_reports(spark, root, scratch_dir):
     got = {(r.step, r.name): r for r in daily_run_reports(spark, root, store=f"{scratch_dir}/d").collect()}
     assert got[("ingest", "traffic_accidents")].ok and got[("ingest", "service_requests")].ok
     reports = [k for k in got if k[0] == "report"]
-    assert len(reports) == 9
+    assert len(reports) > 40 and all(got[k].ok for k in reports)
     assert got[("report", "area_heat_table")].rows == 77
     assert got[("report", "seasonality_matrix")].rows == 12
 
@@ -226,7 +226,7 @@ def test_reports_of_a_failed_load_are_marked_once(spark, root, scratch_dir):
 
     for _ in range(2):
         got = [r for r in daily_run_reports(spark, root, "2021-09-19", store=f"{scratch_dir}/f").collect() if r.step == "report"]
-        assert len(got) == len({r.name for r in got}) == 9 and not any(r.ok for r in got)
+        assert len(got) == len({r.name for r in got}) > 40 and not any(r.ok for r in got)
 
 
 def _tiny_root(spark, base, files):

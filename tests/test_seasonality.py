@@ -165,3 +165,12 @@ def test_percent_label_ties_to_even(spark):
     df = spark.createDataFrame([(6.25,), (93.75,), (0.05,), (0.15,), (None,)], "p double")
     got = [r[0] for r in df.select(percent_label("p")).collect()]
     assert got == ["6.2%", "93.8%", "0.0%", "0.2%", None]
+
+
+def test_normality_scores_have_known_values():
+    def moments(values):
+        d = np.asarray(values, float) - np.mean(values)
+        return (d**3).mean() / (d**2).mean() ** 1.5, (d**4).mean() / (d**2).mean() ** 2
+
+    assert R.skewness_score(moments([2, 8, 0, 4, 1, 9, 9, 0])[0], 8) == pytest.approx(0.4462639, abs=1e-6)
+    assert R.kurtosis_score(moments(range(20))[1], 20) == pytest.approx(-1.7058104, abs=1e-6)
