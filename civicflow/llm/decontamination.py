@@ -1,31 +1,32 @@
 """Passages of training documents that copy benchmark items, edited copies included.
 
 Runs of four words that occur in an item are its seeds. One pass over the
-documents finds the seeds with the words around them. Seeds that keep turning
-up alone are common phrases; passages with nothing else are let go. Every other
-passage is aligned with the item word by word (Smith-Waterman), which scores
-copies with replaced, added or missing words.
+documents finds the seeds with the words around them and aligns each such
+passage with the item word by word (Smith-Waterman), which scores copies with
+replaced, added or missing words. One seed is enough. Common phrases stay cheap:
+a passage with too few of the item's words to reach the least score needs no
+alignment, and equal passages of a task are aligned once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.storage import stored
 from civicflow.llm.text import ngrams, slices, word_hashes
 
 SEED_WORDS = 4
-# A seed is common from this share of all documents on that hold no other seed of the item.
-COMMON_SHARE, COMMON_LEAST = 1e-4, 10
 # Of an alignment's score: a word alike; a word replaced, added or missing.
 ALIKE, UNLIKE = 2, -1
 # Items are compared in blocks of about this many words, each with a pass of its own; most benchmarks are one block.
 WORDS_PER_BLOCK = 2_000_000
+# Alignments that a task remembers for equal passages.
+REMEMBERED = 1 << 14
 
 
 class Seeds:
@@ -77,8 +78,8 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _passages(seeds: Seeds, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, list[int], int, int]]:
-    """Text number, item, seeds and bounds of every stretch of words that may hold an item."""
+def _passages(seeds: Seeds, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Text number, item and bounds of every stretch of words that may hold an item."""
     place, entry = seeds.find(words)
     text = np.searchsorted(starts, place, side="right") - 1
     item = seeds.item[entry]
@@ -93,7 +94,7 @@ def _passages(seeds: Seeds, words: np.ndarray, starts: np.ndarray) -> Iterator[t
         a, b = group[0], group[-1]
         first = max(starts[text[a]], place[a] - 2 * seeds.at[entry[a]] - SEED_WORDS)
         last = min(starts[text[a] + 1], place[b] + 2 * (size[b] - seeds.at[entry[b]]) + SEED_WORDS)
-        yield int(text[a]), int(item[a]), np.unique(entry[group]).tolist(), int(first), int(last)
+        yield int(text[a]), int(item[a]), int(first), int(last)
 
 
 def find_copies(
@@ -144,40 +145,29 @@ def _copies_of(
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = shared.value
+
+        @lru_cache(REMEMBERED)
+        def compared(item: int, passage: bytes) -> tuple[float, int]:
+            own, words = seeds.items[item], np.frombuffer(passage, np.uint64)
+            # No alignment scores more than all of the item's words that the passage has.
+            if np.isin(own, words).sum() < least * len(own):
+                return 0.0, 0
+            score, end = align(own, words)
+            return score / (ALIKE * len(own)), end
+
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 words, starts = word_hashes(texts)
-                rows = list(_passages(seeds, words, starts))
-                text, item, entries, begin, end = zip(*rows) if rows else ([],) * 5
-                columns = [batch.column(0).take(pa.array([first + t for t in text], pa.int64())), pa.array(item, pa.int32())]
-                columns += [pa.array(entries, pa.list_(pa.int32()))]
-                columns += [pa.array([a - starts[t] for a, t in zip(begin, text)], pa.int64())]
-                columns += [pa.array([words[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "item", "seeds", "begin", "words"])
-
-    schema = f"id {kind}, item int, seeds array<int>, begin bigint, words binary"
-    passages = stored(docs.mapInArrow(found, schema), "copied-passages")
-    alone = passages.where(F.size("seeds") == 1).groupBy(F.col("seeds")[0].alias("seed")).count()
-    most = max(COMMON_LEAST, COMMON_SHARE * docs.count())
-    # At most one row for each seed of the block.
-    common = spark.sparkContext.broadcast({row.seed for row in alone.where(F.col("count") > most).collect()})
-    perfect = ids.type
-
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        for batch in batches:
-            rows = []
-            for i, (item, own, begin, words) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(1, 5)))):
-                if len(own) > 1 or own[0] not in common.value:
-                    score, end = align(seeds.items[item], np.frombuffer(words, np.uint64))
-                    share = score / (ALIKE * len(seeds.items[item]))
-                    if share >= least:
-                        rows.append((i, item, share, begin + end))
-            at, item, share, end = zip(*rows) if rows else ([],) * 4
-            columns = [batch.column(0).take(pa.array(at, pa.int64())), ids.take(pa.array(item, pa.int64())).cast(perfect)]
-            columns += [pa.array(share, pa.float64()), pa.array(end, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "item", "score", "end_word"])
+                rows = []
+                for text, item, begin, stop in _passages(seeds, words, starts):
+                    share, end = compared(item, words[begin:stop].tobytes())
+                    if end and share >= least:
+                        rows.append((first + text, item, share, int(begin - starts[text]) + end))
+                at, item, share, end = zip(*rows) if rows else ([],) * 4
+                columns = [batch.column(0).take(pa.array(at, pa.int64())), ids.take(pa.array(item, pa.int64()))]
+                columns += [pa.array(share, pa.float64()), pa.array(end, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "item", "score", "end_word"])
 
     item_kind = "bigint" if pa.types.is_integer(ids.type) else "string"
-    out = passages.mapInArrow(aligned, f"id {kind}, item {item_kind}, score double, end_word bigint")
+    out = docs.mapInArrow(found, f"id {kind}, item {item_kind}, score double, end_word bigint")
     return out.withColumnsRenamed({"id": id_name, "item": item_col})

@@ -147,6 +147,16 @@ def test_benchmark_copies_with_edits(spark):
     assert find_copies(docs, items.limit(0)).count() == 0 and find_copies(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_copies_with_one_seed_in_many_documents(spark):
+    words = [f"w{i}" for i in range(20)]
+    edited = " ".join("changed" if i in (4, 8, 12, 16) else w for i, w in enumerate(words))
+    docs = [(i, f"before {edited} after") for i in range(15)] + [(i, f"before {i} short item") for i in range(15, 30)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "short item")], "item_id long, text string")
+    rows = find_copies(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in rows) == [(i, 1, 0.7) if i < 15 else (i, 2, 1.0) for i in range(30)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div id="top-menu"><a href=x>Home</a></div>
 <div class="cookie-notice">We use cookies to make this site work well for you.</div>%s
 <div class="sidebar">Popular posts</div><section id="comments"><article class="comment">A long reader comment.</article></section>
