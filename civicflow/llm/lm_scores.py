@@ -1,15 +1,21 @@
 """Documents scored by how much better a target language model predicts them than a background model.
 
-Both models are byte trigram models with the same smoothing, over one
-vocabulary: the 256 byte values, which leaves no text out of vocabulary. The
-background model counts every document, the target model those of a chosen
-kind. Each byte's loss under the target model less that under the background
-model, averaged over a text, is its score; texts like the target have low ones.
+Both are word trigram models with the same smoothing over one vocabulary, all
+words of the documents. The background model counts every document, the target
+model those of a chosen kind, and neither counts the document that it scores:
+otherwise it would know the very sequences it is asked about. The mean loss
+under the target model less that under the background model is the score; texts
+like the target have low ones.
+
+The counts grow with the corpus, so no task holds all of them. Documents are
+dealt into blocks. Each block sends its distinct n-grams, one share of the hash
+range to each merging task, and gets their totals back. So an n-gram travels
+once for each block that has it, however common it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,76 +23,78 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.text import slices
+from civicflow.llm.text import ngrams, word_hashes
 
-TRIGRAMS = 1 << 24
 # Weight of the next shorter context, in occurrences.
 BACKOFF = 4.0
-SLICE_BYTES = 2_000_000
-
-
-def trigram_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The code of every byte with the two before it, and each text's first byte, with the total at the end.
-
-    Two zero bytes stand before each text.
-    """
-    codes = np.frombuffer(b"".join(b"\0\0" + text for text in texts), np.uint8).astype(np.int32)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    firsts = np.concatenate([[0], np.cumsum(sizes)])
-    own = np.ones(len(codes), bool)
-    starts = firsts[:-1] + 2 * np.arange(len(texts))
-    own[starts] = own[starts + 1] = False
-    trigrams = np.zeros(len(codes), np.int32)
-    trigrams[2:] = (codes[:-2] << 16) | (codes[1:-1] << 8) | codes[2:]
-    return trigrams[own], firsts
-
-
-def count_trigrams(docs: DataFrame, is_target: str, text_col: str = "text") -> DataFrame:
-    """Occurrences of every trigram in all documents and in those marked by ``is_target``."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Pages of these arrays that no trigram falls into take no memory.
-        every, target = np.zeros(TRIGRAMS, np.int64), np.zeros(TRIGRAMS, np.int64)
-        for batch in batches:
-            chosen = np.asarray(batch.column(1).to_pylist(), bool)
-            for first, texts in slices(batch.column(0), SLICE_BYTES):
-                codes, firsts = trigram_codes(pc.fill_null(texts, "").cast(pa.binary()).to_pylist())
-                np.add.at(every, codes, 1)
-                np.add.at(target, codes[np.repeat(chosen[first : first + len(texts)], np.diff(firsts))], 1)
-        seen = np.flatnonzero(every)
-        columns = [pa.array(seen.astype(np.int32)), pa.array(every[seen]), pa.array(target[seen])]
-        yield pa.RecordBatch.from_arrays(columns, ["code", "n", "n_target"])
-
-    partial = docs.select(text_col, F.coalesce(is_target, F.lit(False))).mapInArrow(
-        counted, "code int, n bigint, n_target bigint"
-    )
-    return partial.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-
-
-class Model:
-    """A smoothed trigram model; ``codes`` are the trigrams that get their loss from a table."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        one = np.bincount(codes & 255, counts, 256)
-        two = np.bincount(codes & 65535, counts, 65536)
-        self._context = np.bincount(codes >> 8, counts, 65536)
-        single = (one + 1) / (one.sum() + 256)
-        before = two.reshape(256, 256)
-        self._shorter = ((before + BACKOFF * single) / (before.sum(1, keepdims=True) + BACKOFF)).ravel()
-        self._losses = np.zeros(TRIGRAMS, np.float32)
-        self._losses[codes] = self._loss(codes, counts)
-
-    def _loss(self, codes: np.ndarray, counts: np.ndarray | float) -> np.ndarray:
-        likely = (counts + BACKOFF * self._shorter[codes & 65535]) / (self._context[codes >> 8] + BACKOFF)
-        return -np.log(likely)
-
-    def losses(self, codes: np.ndarray) -> np.ndarray:
-        """Nats that each trigram's last byte costs."""
-        out = self._losses[codes]
-        unseen = np.flatnonzero(out == 0)
-        if len(unseen):
-            out[unseen] = self._loss(codes[unseen], 0.0)
-        return out
+BLOCK_BYTES = 12_000_000
+# Of an n-gram's hash; among 10**10 n-grams, one in some thousands shares its key with another of its length.
+KEY_BITS = 48
+# Stands twice before each text and once after it.
+BOUNDARY = np.uint64(0)
+
+
+class Block(NamedTuple):
+    """A block's documents and their n-grams: those of one word first, then of two, then of three."""
+
+    ids: pa.Array
+    chosen: np.ndarray
+    n_tokens: np.ndarray  # of each document: its words and its end, or none
+    keys: np.ndarray  # the distinct n-grams in order; the last two bits are the number of words
+    key: np.ndarray  # of each n-gram, its place in keys
+    doc: np.ndarray  # of each n-gram
+
+
+def read_block(rows: pa.Table) -> Block:
+    """N-grams of the rows (id, text, is_target) that are documents; the others name target documents."""
+    named = rows.column(2)
+    docs = rows.filter(pc.invert(named))
+    ids, texts = (pa.concat_arrays(docs.column(k).chunks or [pa.array([], docs.schema.types[k])]) for k in (0, 1))
+    chosen = np.asarray(pc.is_in(ids, pa.concat_arrays(rows.filter(named).column(0).chunks or [ids[:0]])), bool)
+    words, starts = word_hashes(texts, keep_marks=True)
+    sizes = np.diff(starts)
+    doc = np.flatnonzero(sizes)
+    spans = sizes[doc] + 3
+    sequence = np.full(spans.sum(), BOUNDARY)
+    place = np.arange(len(sequence)) - np.repeat(np.cumsum(spans) - spans, spans)
+    of = np.repeat(doc, spans)
+    sequence[(place >= 2) & (place < np.repeat(spans, spans) - 1)] = words
+    keys, docs_of = [], []
+    for n in (1, 2, 3):
+        # The two boundaries at a text's start are a context that is looked up like any other.
+        last = np.flatnonzero(place >= (1 if n == 2 else 2))
+        keys.append(ngrams(sequence, n)[last - (n - 1)] >> np.uint64(64 - KEY_BITS) & ~np.uint64(3) | np.uint64(n))
+        docs_of.append(of[last])
+    distinct, key = np.unique(np.concatenate(keys), return_inverse=True)
+    return Block(ids, chosen, sizes + (sizes > 0), distinct, key, np.concatenate(docs_of))
+
+
+def losses(block: Block, counts: np.ndarray, tokens: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Nats that each token costs; ``counts`` are those of the block's n-grams, ``tokens`` the model's for each document."""
+    sizes = block.n_tokens[block.n_tokens > 0]
+    total = sizes.sum()
+    one, two, three = np.split(counts, [total, 2 * total + len(sizes)])
+    ends = np.cumsum(sizes)
+    before = np.roll(one, 1)
+    before[ends - sizes] = one[ends - 1]
+    first = np.zeros(len(two), bool)
+    first[ends - sizes + np.arange(len(sizes))] = True
+    last = np.roll(first, -1)
+    likely = (one + 1) / (np.repeat(tokens[block.n_tokens > 0], sizes) + vocabulary)
+    likely = (two[~first] + BACKOFF * likely) / (before + BACKOFF)
+    return -np.log((three + BACKOFF * likely) / (two[~last] + BACKOFF))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed: their number, then all lowest bytes, all second bytes and so on."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.decompress(data[8:], 8 * size, "zstd", asbytes=True) if size else b""
+    return np.frombuffer(planes, np.uint8).reshape(8, size).T.copy().view("<u8").ravel()
 
 
 def score_likeness(
@@ -94,36 +102,69 @@ def score_likeness(
 ) -> DataFrame:
     """Scores every document by cross-entropy difference; ``target`` has the ids of the target documents.
 
-    Returns ``id_col``, ``n_tokens`` (bytes), ``target_loss``,
-    ``background_loss`` (mean nats per token) and ``difference``, for every row
-    of ``docs``. A null or empty text has no tokens and null losses. Repeated
-    ids in ``target`` count once. Without targets the target model knows
-    nothing and finds all bytes equally likely.
+    Returns ``id_col``, ``n_tokens`` (words and the end of the text),
+    ``target_loss``, ``background_loss`` (mean nats per token) and
+    ``difference``, for every row of ``docs``. A text without words, null or
+    empty, has no tokens and null losses. Repeated ids in ``target`` count
+    once. Without other targets the target model finds all words equally
+    likely.
     """
-    # The ids grow with the corpus, so they are never broadcast: texts and ids meet by hash at every size.
-    chosen = target.select(id_col).distinct().withColumn("_target", F.lit(True)).hint("shuffle_hash")
-    counts = count_trigrams(docs.select(id_col, text_col).join(chosen, id_col, "left"), "_target", text_col)
-    # At most one row for each of the 2**24 trigrams, however large the corpus.
-    table = counts.orderBy("code").toPandas()
-    codes, every, of_target = (table[c].to_numpy() for c in ("code", "n", "n_target"))
-    model = docs.sparkSession.sparkContext.broadcast((codes, every, of_target))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, every, of_target = model.value
-        background, wanted = Model(known, every), Model(known, of_target)
-        for batch in batches:
-            for first, texts in slices(batch.column(1), SLICE_BYTES):
-                codes, firsts = trigram_codes(pc.fill_null(texts, "").cast(pa.binary()).to_pylist())
-                n = np.diff(firsts)
-                means = []
-                for losses in (wanted.losses(codes), background.losses(codes)):
-                    sums = np.diff(np.concatenate([[0.0], np.cumsum(losses, dtype=np.float64)])[firsts])
-                    means.append(sums / np.maximum(n, 1))
-                columns = [batch.column(0).slice(first, len(texts)), pa.array(n)]
-                columns += [pa.array(values, mask=n == 0) for values in (*means, means[0] - means[1])]
-                yield pa.RecordBatch.from_arrays(columns, names)
+    kind = docs.schema[id_col].dataType.simpleString()
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    edges = np.array([(k << KEY_BITS) // blocks for k in range(1, blocks)], np.uint64)
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(False).alias("is_target"))
+    named = target.select(F.col(id_col).cast(kind).alias("id"), F.lit(None).cast("string"), F.lit(True))
+    rows = texts.union(named.where("id IS NOT NULL")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+
+    def counted(table: pa.Table) -> pa.Table:
+        block = read_block(table)
+        every = np.bincount(block.key, minlength=len(block.keys))
+        wanted = np.bincount(block.key[block.chosen[block.doc]], minlength=len(block.keys))
+        cuts = np.searchsorted(block.keys, edges)
+        steps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(block.keys, cuts)]
+        shares = [[packed(part) for part in parts] for parts in (steps, np.split(every, cuts), np.split(wanted, cuts))]
+        numbers = [pa.array(np.arange(blocks)), pa.array(np.full(blocks, table.column(3)[0].as_py()))]
+        return pa.table([*numbers, *(pa.array(share, pa.binary()) for share in shares)], ["share", "block", "steps", "n", "n_target"])
+
+    def merged(table: pa.Table) -> pa.Table:
+        parts = [np.cumsum(unpacked(steps)) for steps in table.column(2).to_pylist()]
+        keys, key = np.unique(np.concatenate(parts), return_inverse=True)
+        cuts = np.cumsum([len(part) for part in parts])[:-1]
+        is_word = keys & np.uint64(3) == 1
+        columns, tokens = [table.column(0), table.column(1)], []
+        for k in (3, 4):
+            totals = np.bincount(key, np.concatenate([unpacked(n) for n in table.column(k).to_pylist()]), len(keys)).astype(np.int64)
+            columns.append(pa.array([packed(part) for part in np.split(totals[key], cuts)], pa.binary()))
+            tokens.append(totals[is_word].sum())
+        columns += [pa.array(np.full(len(table), number, np.int64)) for number in (*tokens, is_word.sum())]
+        return pa.table(columns, ["share", "block", "n", "n_target", "tokens", "target_tokens", "words"])
+
+    def scored(table: pa.Table, totals: pa.Table) -> pa.Table:
+        block, totals = read_block(table), totals.sort_by("share")
+        _, which, times = np.unique(block.doc * len(block.keys) + block.key, return_inverse=True, return_counts=True)
+        own, means = times[which], []
+        used = block.n_tokens > 0
+        starts = np.cumsum(block.n_tokens[used]) - block.n_tokens[used]
+        for column, tokens, counts_it in (("n_target", "target_tokens", block.chosen), ("n", "tokens", np.ones(len(used), bool))):
+            known = np.concatenate([unpacked(n) for n in totals.column(column).to_pylist()]).astype(np.int64)
+            counts = known[block.key] - own * counts_it[block.doc]
+            others = (pc.sum(totals.column(tokens)).as_py() or 0) - block.n_tokens * counts_it
+            mean = np.zeros(len(used))
+            if used.any():
+                each = losses(block, counts, others, pc.sum(totals.column("words")).as_py())
+                mean[used] = np.add.reduceat(each, starts) / block.n_tokens[used]
+            means.append(mean)
+        columns = [pa.array(values, mask=~used) for values in (*means, means[0] - means[1])]
+        return pa.table([block.ids, pa.array(block.n_tokens), *columns], names)
 
     names = ["id", "n_tokens", "target_loss", "background_loss", "difference"]
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double"
-    return docs.select(id_col, text_col).mapInArrow(scored, schema).withColumnRenamed("id", id_col)
+    shares = rows.groupBy("block").applyInArrow(counted, "share bigint, block bigint, steps binary, n binary, n_target binary")
+    totals = shares.groupBy("share").applyInArrow(
+        merged, "share bigint, block bigint, n binary, n_target binary, tokens bigint, target_tokens bigint, words bigint"
+    )
+    out = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        scored, f"id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double"
+    )
+    return out.withColumnRenamed("id", id_col)

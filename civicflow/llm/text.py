@@ -48,10 +48,15 @@ def numbered_runs(texts: pa.Array, pattern: str | None = None) -> tuple[np.ndarr
     return np.asarray(runs.indices), starts - starts[0], runs.dictionary
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the first word of each text (with the total at the end)."""
+def word_hashes(texts: pa.Array, keep_marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the first word of each text (with the total at the end).
+
+    With ``keep_marks`` a run of nothing but punctuation is a word as well.
+    """
     codes, starts, distinct = numbered_runs(texts)
     plain = [_PUNCTUATION.sub("", run.lower()) for run in distinct.to_pylist()]
+    if keep_marks:
+        plain = [word or run for word, run in zip(plain, distinct.to_pylist())]
     is_word = np.fromiter((bool(w) for w in plain), bool, len(plain))
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in plain), np.uint64, len(plain))
     if is_word.all():

@@ -200,27 +200,32 @@ def test_quality_of_odd_rows(spark):
     assert [r.score for r in rows] == [0.5] * 3 and {r.predicted for r in rows} == {1}
 
 
-def test_trigram_losses_equal_a_direct_computation(spark):
-    docs = spark.createDataFrame([(1, "abab"), (2, "abcé"), (3, None), (4, "")], "doc_id long, text string")
-    target = spark.createDataFrame([(1,), (1,)], "doc_id long")
+@pytest.mark.parametrize("block_bytes", [8_000_000, 10])
+def test_word_losses_equal_a_direct_computation(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm_scores, "BLOCK_BYTES", block_bytes)
+    texts = {1: "a b a b c", 2: "a b c !!! é", 3: None, 4: " ", 5: "b a b c", 6: "c b a", 7: "A b, a b"}
+    docs = spark.createDataFrame([*texts.items(), (None, "b c")], "doc_id long, text string")
+    target = spark.createDataFrame([(1,), (1,), (5,), (None,), (99,)], "doc_id long")
     rows = {r.doc_id: r for r in lm_scores.score_likeness(docs, target).collect()}
-    assert rows[3].difference is None and rows[4].n_tokens == 0 and rows[2].n_tokens == 5
-    assert rows[1].difference < rows[2].difference
-
-    def loss(corpus: list[bytes], text: bytes) -> float:
-        seen = [(b"\0\0" + t)[i : i + 3] for t in corpus for i in range(len(t))]
+    assert len(rows) == 8 and rows[3].difference is None and rows[4].n_tokens == 0 and rows[2].n_tokens == 6
+    # Word sequences of the target cost its model less than the same words in another order.
+    assert rows[7].target_loss < rows[6].target_loss
+    words = {i: ["<", "<", *t.lower().replace(",", "").split(), ">"] for i, t in [*texts.items(), (None, "b c")] if t and t.strip()}
+    vocabulary = len({w for text in words.values() for w in text[2:]})
+
+    def loss(corpus: list[list[str]], text: list[str]) -> float:
+        seen = [tuple(t[i - 2 : i + 1]) for t in corpus for i in range(2, len(t))]
         total = 0.0
-        for i in range(len(text)):
-            a = (b"\0\0" + text)[i : i + 3]
-            p = (sum(s[2] == a[2] for s in seen) + 1) / (len(seen) + 256)
+        for i in range(2, len(text)):
+            gram = tuple(text[i - 2 : i + 1])
+            p = (sum(s[2] == gram[2] for s in seen) + 1) / (len(seen) + vocabulary)
             for n in (1, 2):
-                both = sum(s[2 - n :] == a[2 - n :] for s in seen)
-                before = sum(s[1:2] == a[1:2] for s in seen) if n == 2 else None
-                context = sum(s[2 - n : 2] == a[2 - n : 2] for s in seen) if n == 2 else sum(s[1:2] == a[1:2] for s in seen)
-                p = (both + 4 * p) / (context + 4)
+                both = sum(s[2 - n :] == gram[2 - n :] for s in seen)
+                p = (both + 4 * p) / (sum(s[2 - n : 2] == gram[2 - n : 2] for s in seen) + 4)
             total -= np.log(p)
-        return total / len(text)
+        return total / (len(text) - 2)
 
-    everything = [b"abab", "abcé".encode()]
-    assert rows[2].background_loss == pytest.approx(loss(everything, everything[1]), rel=1e-4)
-    assert rows[2].target_loss == pytest.approx(loss([b"abab"], everything[1]), rel=1e-4)
+    for i, text in words.items():
+        assert rows[i].background_loss == pytest.approx(loss([t for j, t in words.items() if j != i], text))
+        assert rows[i].target_loss == pytest.approx(loss([words[j] for j in (1, 5) if j != i], text))
+    assert lm_scores.score_likeness(docs.limit(0), target).count() == 0
