@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from civicflow.llm import html_text, lm_scores, ngram_join, quality
 from civicflow.llm.decontamination import find_copies
 from civicflow.llm.packing import pack, plan_packing, token_pieces
@@ -93,6 +94,13 @@ def test_packed_pieces_hold_every_token(spark):
     assert pack(token_pieces(docs.limit(0), WORD_FILE)).count() == 0
 
 
+@needs_vocabularies
+def test_packed_sequences_can_be_read(spark):
+    docs = spark.createDataFrame([(1, "some words here"), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: r.token_ids for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()}
+    assert rows == {1: [*load_tokenizer(WORD_FILE).encode("some words here", add_special_tokens=False).ids, 1], 2: [1]}
+
+
 def _similar_texts(seed: int) -> list[str | None]:
     """Made-up texts: near copies at various distances, exact copies, short, empty and null ones."""
     rng = np.random.default_rng(seed)
