@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 REACH = 3
 # Share of the densest window's text at which the text surges or dives on pages without an article element.
 SURGE_SHARE = 0.1
+# Characters of a line that count towards the densest window, so that long blocks do not hide ordinary paragraphs.
+PARAGRAPH = 400
 
 _HIDDEN = re.compile(
     r"(?is)<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|"
@@ -126,10 +128,12 @@ def main_text(page: str | None) -> str:
         weights = [len(line.text) * line.in_article for line in lines]
     else:
         weights = [len(line.text) * (2 * line.in_links < len(line.text)) for line in lines]
-    around = [sum(weights[max(0, i - REACH) : i + REACH + 1]) for i in range(len(lines))]
-    most = max(around, default=0)
+    windows = [weights[max(0, i - REACH) : i + REACH + 1] for i in range(len(lines))]
+    most = max((sum(min(w, PARAGRAPH) for w in window) for window in windows), default=0)
     least = 1 if marked else max(1, SURGE_SHARE * most)
-    return " ".join(line.text for line, w, sum_ in zip(lines, weights, around) if w and sum_ >= least)
+    dense = [i for i, window in enumerate(windows) if sum(window) >= least]
+    main = slice(dense[0], dense[-1] + 1) if dense else slice(0)
+    return " ".join(line.text for line, w in zip(lines[main], weights[main]) if w)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

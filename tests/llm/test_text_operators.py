@@ -178,6 +178,16 @@ def test_main_text_between_surge_and_dive(mark):
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+def test_long_blocks_and_thin_middles_keep_the_article_whole():
+    paragraphs = [f"Paragraph {i} " + "word " * 40 for i in range(12)]
+    article = [*paragraphs[:6], "long " * 6000, *paragraphs[6:9], *["Yes."] * 12, *paragraphs[9:]]
+    page = "".join(f"<p>{text}</p>" for text in ["Hi"] * 9 + article + ["Bye"] * 9)
+    found = html_text.main_text(page)
+    assert " ".join(" ".join(article).split()) in found
+    # Short lines far from the article stay out.
+    assert found.count("Hi") <= html_text.REACH and found.count("Bye") <= html_text.REACH
+
+
 def test_page_text_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>é</p>", "x"), (1, None, None, "x")], "page_id long, url string, html string, text string")
     assert {tuple(r) for r in html_text.extract_text(pages).collect()} == {(1, "u", "é", 1), (1, None, "", 0)}
