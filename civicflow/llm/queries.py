@@ -14,8 +14,11 @@ from civicflow.llm.ngram_join import near_copies
 from civicflow.llm.packing import pack, token_pieces
 from civicflow.llm.quality import fit_quality, held_out, score_quality
 from civicflow.llm.sharding import assign_shards
+from civicflow.llm.simhash import fingerprint_groups
+from civicflow.llm.source_terms import source_divergence
 from civicflow.llm.token_counts import count_tokens
 from civicflow.llm.url_filter import Rule, judge_urls
+from civicflow.llm.vector_clusters import cluster_vectors
 from civicflow.llm.vector_search import top_k_vectors
 
 URL_RULES = [
@@ -86,3 +89,18 @@ def document_likeness(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to, and its number of links."""
     return near_copies(_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every 64-component vector around 16 centroids, after three rounds."""
+    return cluster_vectors(_table(spark, root, "embeddings"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the group of documents whose fingerprints are nearly alike."""
+    return fingerprint_groups(_table(spark, root, "documents"))
+
+
+def source_word_use(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in the words they use, and which words stand out in each."""
+    return source_divergence(_table(spark, root, "documents"))
