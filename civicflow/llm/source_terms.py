@@ -3,20 +3,23 @@
 Texts are cut at white space into chunks, such as ``word``, ``Word,`` or
 ``word-play``, and each document's chunks are counted. Every chunk that
 occurs anywhere is split into terms once; the terms are then joined back to the
-documents' chunk counts. Chunks whose terms are too rare to matter are left out
-of that join: the documents with a term are at most those with its chunks.
+documents' chunk counts.
 
 Documents are handled in blocks of bounded text. Only a block's distinct chunks
-travel to be joined, not one row for each word.
+travel to be joined, not one row for each word. Most distinct chunks are rare
+ones, whose terms cannot be in enough documents; a bit map of fixed size tells
+which others to look up. It may let a rare chunk pass, but never stops another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,59 +28,113 @@ from civicflow.llm.storage import stored
 from civicflow.llm.text import slices
 
 # Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 12_000_000
 # Letters of any script; of the ASCII characters, A-Z and a-z only.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Parts of a whole that probabilities are counted in.
 PARTS = 1_000_000_000
-_FACTORED = "block bigint, lang string, source string, codes binary, counts binary, code int, chunk string, docs bigint"
+MAP_BITS = 1 << 25
+# Spark's xxhash64 starts from this seed.
+HASH_SEED = 42
 
 
-def _factored(docs: DataFrame) -> DataFrame:
-    """Per block, a row for each document with its chunks' numbers and counts, and one for each distinct chunk."""
+def _chunked(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, pa.Array]]:
+    """Per block: its first text, number of texts, each chunk's text and number, and the distinct chunks by number."""
+    for first, block in slices(texts, BLOCK_BYTES):
+        lists = pc.ascii_split_whitespace(block.cast(pa.large_string()))
+        chunks = lists.flatten().dictionary_encode()
+        owner = np.repeat(np.arange(len(block)), np.diff(np.asarray(lists.offsets)))
+        yield first, len(block), owner, np.asarray(chunks.indices).astype(np.int64), chunks.dictionary
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers below 2**32, all their lowest bytes first, so that the mostly empty higher ones take no room once compressed."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _chunk_terms(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
+    """How often (``times``) each ``chunk`` has each term, by its number ``term``, and the terms by number (``word``).
+
+    Only for terms that occur at least ``least_docs`` times.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, codes, distinct in _chunked(batch.column(0)):
+                uses = np.bincount(codes, minlength=len(distinct))
+                yield pa.RecordBatch.from_arrays([distinct.cast(pa.string()), pa.array(uses)], ["chunk", "uses"])
+
+    chunks = docs.select("text").mapInArrow(count, "chunk string, uses bigint").groupBy("chunk").agg(F.sum("uses").alias("uses"))
+    found = F.regexp_extract_all(F.translate("chunk", CAPITALS, SMALL), F.lit(TERM), F.lit(0))
+    split = chunks.select("chunk", "uses", F.explode(found).alias("word"))
+    split = stored(split.groupBy("chunk", "word", "uses").agg(F.count("*").cast("int").alias("times")), "chunk-terms")
+    often = split.groupBy("word").agg(F.sum(F.col("uses") * F.col("times")).alias("uses")).where(F.col("uses") >= least_docs)
+    often = stored(often.select("word", F.monotonically_increasing_id().alias("term")), "frequent-terms")
+    return stored(split.join(often, "word").select("chunk", "term", "times"), "frequent-chunk-terms"), often
+
+
+def _bit_map(chunks: DataFrame) -> np.ndarray:
+    """Bits set for the hashes of all chunks; at most ``MAP_BITS / 64`` rows reach the driver."""
+    at = F.pmod(F.xxhash64("chunk"), F.lit(MAP_BITS))
+    words = chunks.select(at.alias("at")).selectExpr("at DIV 64 AS word", "shiftleft(1L, CAST(at % 64 AS INT)) AS bits")
+    rows = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    found = np.zeros(MAP_BITS // 64, np.int64)
+    found[np.asarray(rows["word"])] = np.asarray(rows["bits"])
+    return found
+
+
+def _factored(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Per block, a row for each document with its chunks' numbers and counts, and one for each distinct chunk in ``wanted``."""
+    schema = "block bigint, lang string, source string, codes binary, counts binary, code int, chunk string"
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in _FACTORED.split(", ")]
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, texts in slices(batch.column(2), BLOCK_BYTES):
-                lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-                chunks = lists.flatten().dictionary_encode()
-                owner = np.repeat(np.arange(len(texts)), np.diff(np.asarray(lists.offsets)))
-                distinct = len(chunks.dictionary)
-                pairs, counts = np.unique(owner * distinct + np.asarray(chunks.indices), return_counts=True)
-                codes = (pairs % max(distinct, 1)).astype(np.uint32)
-                cuts = np.searchsorted(pairs, np.arange(len(texts) + 1) * distinct)
-                counts = counts.astype(np.uint32)
-                packed = [pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for values in (codes, counts)]
-                n, ids = len(texts), [batch.column(i).slice(first, len(texts)) for i in (0, 1)]
-                rows = [pa.array(np.full(n, block)), *ids, *packed, *[pa.nulls(n, t) for t in (pa.int32(), pa.string(), pa.int64())]]
-                yield pa.RecordBatch.from_arrays(rows, names)
-                rows = [pa.array(np.full(distinct, block)), *[pa.nulls(distinct, t) for t in (pa.string(), pa.string(), pa.binary(), pa.binary())]]
-                rows += [pa.array(np.arange(distinct, dtype=np.int32)), chunks.dictionary.cast(pa.string()),
-                         pa.array(np.bincount(codes, minlength=distinct))]
+            for first, n, owner, codes, distinct in _chunked(batch.column(2)):
+                hashes = map(xxhash.xxh64_intdigest, distinct.to_pylist(), repeat(HASH_SEED))
+                at = (np.fromiter(hashes, np.uint64, len(distinct)) % np.uint64(MAP_BITS)).astype(np.int64)
+                keep = (wanted[at // 64] >> (at % 64)) & 1 == 1
+                distinct, new = distinct.filter(pa.array(keep)), np.cumsum(keep) - 1
+                owner, codes = owner[keep[codes]], new[codes[keep[codes]]]
+                pairs, counts = np.unique(owner * max(len(distinct), 1) + codes, return_counts=True)
+                cuts = np.searchsorted(pairs, np.arange(n + 1) * max(len(distinct), 1))
+                pairs = pairs % max(len(distinct), 1)
+                # A document's chunk numbers rise, so their steps are small.
+                steps = [_planes(np.diff(pairs[a:b], prepend=0)) for a, b in zip(cuts, cuts[1:])]
+                packed = [pa.array(v, pa.binary()) for v in (steps, [_planes(counts[a:b]) for a, b in zip(cuts, cuts[1:])])]
+                groups = [batch.column(i).slice(first, n) for i in (0, 1)]
+                rows = [pa.array(np.full(n, block)), *groups, *packed, pa.nulls(n, pa.int32()), pa.nulls(n, pa.string())]
                 yield pa.RecordBatch.from_arrays(rows, names)
+                n = len(distinct)
+                rows = [pa.array(np.full(n, block)), *[pa.nulls(n, t) for t in (pa.string(), pa.string(), pa.binary(), pa.binary())]]
+                yield pa.RecordBatch.from_arrays([*rows, pa.array(np.arange(n, dtype=np.int32)), distinct.cast(pa.string())], names)
                 block += 1
 
-    return docs.mapInArrow(factor, _FACTORED)
+    return docs.mapInArrow(factor, schema)
 
 
 def _joined(left: pa.Table, right: pa.Table) -> pa.Table:
     """Documents and occurrences per language, source and term in one block, from its documents and its chunks' terms."""
     lang, source = (left[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
     group = np.asarray(lang.indices).astype(np.int64) * len(source.dictionary) + np.asarray(source.indices)
-    codes, counts = ([np.frombuffer(b, np.uint32) for b in left[c].to_pylist()] for c in ("codes", "counts"))
+    codes = [np.cumsum(_numbers(b)) for b in left["codes"].to_pylist()]
     owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-    codes, counts = (np.concatenate(x or [np.empty(0, np.uint32)]).astype(np.int64) for x in (codes, counts))
-    terms = right["term"].combine_chunks().dictionary_encode()
+    codes = np.concatenate(codes or [np.empty(0, np.int64)])
+    counts = np.concatenate([_numbers(b) for b in left["counts"].to_pylist()] or [np.empty(0, np.int64)])
+    terms, number = np.unique(np.asarray(right["term"]), return_inverse=True)
     of_chunk = np.asarray(right["code"])
     order = np.argsort(of_chunk, kind="stable")
-    term, times, of_chunk = np.asarray(terms.indices)[order], np.asarray(right["times"])[order], of_chunk[order]
+    term, times, of_chunk = number[order], np.asarray(right["times"])[order], of_chunk[order]
     begin, end = (np.searchsorted(of_chunk, codes, side) for side in ("left", "right"))
     pair = np.repeat(np.arange(len(codes)), end - begin)
     at = np.arange(len(pair)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin) + begin[pair]
-    n = len(terms.dictionary)
+    n = len(terms)
     # Chunks of one document may share a term, so documents are counted after the terms are joined.
     in_doc, which = np.unique(owner[pair] * n + term[at], return_inverse=True)
     used = np.bincount(which, counts[pair] * times[at], len(in_doc))
@@ -86,7 +143,7 @@ def _joined(left: pa.Table, right: pa.Table) -> pa.Table:
     return pa.table({
         "lang": lang.dictionary.take(pa.array(groups // max(len(source.dictionary), 1))),
         "source": source.dictionary.take(pa.array(groups % max(len(source.dictionary), 1))),
-        "term": terms.dictionary.take(pa.array(cells % max(n, 1))),
+        "term": terms[cells % max(n, 1)] if n else terms,
         "docs": np.bincount(which, minlength=len(cells)).astype(np.int64),
         "n": np.bincount(which, used, len(cells)).astype(np.int64),
     })
@@ -98,19 +155,15 @@ def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     ``docs`` has the columns ``lang``, ``source`` and ``text`` without nulls.
     Terms in fewer than ``least_docs`` documents may be missing.
     """
-    factored = stored(_factored(docs), "document-chunks")
-    chunks = factored.where("chunk IS NOT NULL").select("block", "code", "chunk", "docs")
-    found = F.regexp_extract_all(F.translate("chunk", CAPITALS, SMALL), F.lit(TERM), F.lit(0))
-    split = stored(
-        chunks.groupBy("chunk").agg(F.sum("docs").alias("docs")).select("chunk", "docs", F.explode(found).alias("term"))
-        .groupBy("chunk", "term").agg(F.count("*").alias("times"), F.first("docs").alias("docs")), "chunk-terms")
-    often = split.groupBy("term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).select("term")
-    wanted = split.join(often, "term", "left_semi").select("chunk", "term", "times")
-    terms = chunks.select("block", "code", "chunk").join(wanted, "chunk").select("block", "code", "term", "times")
+    wanted, words = _chunk_terms(docs, least_docs)
+    factored = stored(_factored(docs, _bit_map(wanted.select("chunk"))), "document-chunks")
+    chunks = factored.where("chunk IS NOT NULL").select("block", "code", "chunk")
+    terms = chunks.join(wanted, "chunk").select("block", "code", "term", "times")
     rows = factored.where("chunk IS NULL").select(F.col("block").alias("home"), "lang", "source", "codes", "counts")
     parts = rows.groupBy("home").cogroup(terms.groupBy("block")).applyInArrow(
-        _joined, "lang string, source string, term string, docs bigint, n bigint")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+        _joined, "lang string, source string, term bigint, docs bigint, n bigint")
+    counted = parts.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    return counted.join(words, "term").select("lang", "source", F.col("word").alias("term"), "docs", "n")
 
 
 def _share(n: str, total: str) -> Column:
