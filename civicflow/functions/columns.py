@@ -35,6 +35,14 @@ def with_year_month(df: DataFrame, ts, year: str = "year", month: str = "mth") -
     return df.withColumn(year, F.year(col_(ts))).withColumn(month, F.month(col_(ts)))
 
 
+def wall_clock_micros(ts) -> Column:
+    """Microseconds since 1970 on the wall clock of a timestamp without zone; the session's zone plays no part."""
+    t = col_(ts)
+    minutes = (F.hour(t) * 60 + F.minute(t)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return F.unix_date(F.to_date(t)) * F.lit(86_400_000_000) + minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
 def month_abbrev(mth) -> Column:
     """Month number 1-12 to its English three-letter name ('Jan' ... 'Dec')."""
     return F.date_format(F.make_date(F.lit(2000), col_(mth), F.lit(1)), "MMM")

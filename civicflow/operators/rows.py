@@ -7,7 +7,9 @@ costs one partial row per input partition rather than a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,3 +55,12 @@ def cases(service: DataFrame, cols) -> DataFrame:
     """Service rows reduced to one row per case_id (rows of a case that differ
     resolve to the least one, deterministically)."""
     return any_row_per_key(service, "case_id", cols)
+
+
+def row_digest(columns: list[str]) -> list[Column]:
+    """128 bits that tell rows apart, NULLs included.
+
+    Spark's hash passes over a NULL, so which columns are NULL is hashed as well.
+    """
+    missing = reduce(lambda a, b: a.bitwiseOR(b), [F.when(F.col(c).isNull(), 1 << i).otherwise(0).cast("bigint") for i, c in enumerate(columns)])
+    return [F.xxhash64(missing, *columns), F.xxhash64(F.lit("again"), *reversed(columns), missing)]

@@ -50,13 +50,6 @@ def pivot_fixed(df: DataFrame, index, col: str, values, measure: str) -> DataFra
     return df.groupBy(*index).pivot(col, list(values)).agg(F.sum(measure))
 
 
-def pivot_dynamic(df: DataFrame, index, col: str, measure: str) -> DataFrame:
-    """Sums ``measure`` into one column per value of ``col`` present, ascending.
-    Rows with a NULL pivot key are dropped first."""
-    index = [index] if isinstance(index, str) else list(index)
-    return df.where(F.col(col).isNotNull()).groupBy(*index).pivot(col).agg(F.sum(measure))
-
-
 def top_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """The k rows with the greatest ``by``, ranked 1..k, ties by ``tiebreak`` ascending.
 

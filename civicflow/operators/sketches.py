@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicflow.config import run_dir
+from civicflow.sources.tables import staged
+
 
 def _mg_reduce(counts: dict, k: int) -> dict:
     """Misra-Gries reduction: subtract the (k+1)-th largest count from every
@@ -61,7 +64,8 @@ def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.005,
         T.StructField(column, df.schema[column].dataType), T.StructField("_est", T.LongType())
     ])
     summaries = vals.mapInPandas(_mg_partition(column, k), schema)
-    merged = summaries.groupBy(column).agg(F.sum("_est").alias(out))
+    # Read twice below; stored, so that the rows are summarised once.
+    merged = staged(summaries.groupBy(column).agg(F.sum("_est").alias(out)), run_dir(df.sparkSession, "frequent-values"))
     n = merged.where(F.col(column).isNull()).select(F.col(out).alias("_n"))
     floor = (report_share - error_share)
     return merged.where(F.col(column).isNotNull()).crossJoin(F.broadcast(n)).where(

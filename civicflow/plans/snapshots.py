@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from civicflow import config as C
 from civicflow.operators.merge import merge_snapshots, upsert
-from civicflow.operators.rows import incidents
+from civicflow.operators.rows import incidents, row_digest
 from civicflow.sources import store as ST
+from civicflow.sources.replace import replace_table
 from civicflow.sources.tables import as_date, load_table
 
 ACCIDENT_COLS = [
@@ -52,19 +53,16 @@ def _merge_new_dates(spark: SparkSession, rows: DataFrame, out: str | None, name
                      build, apply, flag: str) -> DataFrame:
     """Merges the run dates that the stored table lacks into it.
 
-    Each commit's note names the dates it has merged, so a rerun reads and
-    changes nothing and a new run date reads only the stored table and itself.
+    The table says which dates it has merged, so a rerun reads and changes
+    nothing and a new run date reads only the stored table and itself.
     """
-    from civicflow.config import run_dir
-
-    store = out or run_dir(spark, name)
-    stored, notes = ST.read_state(spark, store, name)
-    merged = {date for note in notes for date in note.split(",")}
-    new = sorted({str(r[0]) for r in rows.select("exec_date").distinct().collect()} - merged)
+    store = out or C.run_dir(spark, name)
+    stored, merged = ST.read_state(spark, store, name)
+    new = {str(r[0]) for r in rows.select("exec_date").distinct().collect()} - merged
     if new:
         snapshots = rows.where(F.col("exec_date").isin([as_date(date) for date in new]))
         table = build(snapshots) if stored is None else apply(stored.drop(flag), snapshots)
-        ST.write_snapshot(spark, table, store, name, ST.STATE_DATE, note=",".join(new))
+        ST.replace_state(table, store, name, merged | new)
         stored, _ = ST.read_state(spark, store, name)
     return build(rows.limit(0)) if stored is None else stored
 
@@ -85,20 +83,17 @@ def service_history_merge(spark: SparkSession, root: str, out: str | None = None
     return _merge_new_dates(spark, rows, out, "service_history", service_history, upsert_service_history, "in_window")
 
 
-def publish_accident_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def publish_accident_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Replaces the published accident table by each stored snapshot in turn,
     earliest first, and returns it as readers then see it.
 
-    The table lives in the store ``out``; readers switch to a new version when
-    it is complete and see nothing of the one before.
+    ``path`` is the table's fixed place, to be read with ``spark.read.parquet``.
     """
-    store = out or C.run_dir(spark, "published")
+    path = path or f"{C.run_dir(spark, 'published')}/accidents"
     rows = load_table(spark, root, C.ACCIDENTS)
     for date in sorted(r[0] for r in rows.select("exec_date").distinct().collect()):
-        snapshot = rows.where(F.col("exec_date") == F.lit(date))
-        ST.write_snapshot(spark, snapshot, store, "published_accidents", ST.STATE_DATE, note=str(date))
-    published, _ = ST.read_state(spark, store, "published_accidents")
-    return rows.limit(0) if published is None else published
+        replace_table(rows.where(F.col("exec_date") == F.lit(date)), path)
+    return spark.read.parquet(path) if ST.exists(spark, path) else rows.limit(0)
 
 
 PUBLISH_ACCIDENT_TABLE_SQL = """
@@ -143,7 +138,7 @@ def accident_version_history(spark: SparkSession, root: str, out: str | None = N
     rows = load_table(spark, root, C.ACCIDENTS).select(*ACCIDENT_COLS, "exec_date")
     stored, notes = ST.read_state(spark, store, "accident_versions")
     dates = sorted(r[0] for r in rows.select("exec_date").distinct().collect())
-    merged = {as_date(date) for note in notes for date in note.split(",")}
+    merged = {as_date(date) for date in notes}
     new = [d for d in dates if d not in merged]
     if new:
         if merged and min(new) > max(merged):
@@ -153,9 +148,9 @@ def accident_version_history(spark: SparkSession, root: str, out: str | None = N
                 version_periods(added, ACCIDENT_COLS, [max(merged), *new], open_))
         else:
             table = version_periods(rows, ACCIDENT_COLS, dates)
-        ST.write_snapshot(spark, table, store, "accident_versions", ST.STATE_DATE, note=",".join(map(str, new)))
+        ST.replace_state(table, store, "accident_versions", map(str, dates))
         stored, _ = ST.read_state(spark, store, "accident_versions")
-    return version_periods(rows, ACCIDENT_COLS, [as_date(ST.STATE_DATE)]) if stored is None else stored
+    return version_periods(rows, ACCIDENT_COLS, [as_date("1970-01-01")]) if stored is None else stored
 
 
 ACCIDENT_VERSION_HISTORY_SQL = f"""
@@ -193,10 +188,11 @@ def changes_between(table: DataFrame, key: str, cols: list[str], d1, d2, carry=(
 
     Identical repeated rows collapse; NULL equals NULL. A column differs when
     the key's distinct rows over both snapshots disagree on it, so a key with
-    several distinct rows in one snapshot counts as updated. One aggregation
-    on the key with min / max / count per column: no row pairs are formed,
-    and since repeated rows change none of those, no de-duplication pass is
-    needed. ``carry`` columns are kept with their greatest value.
+    several distinct rows in one snapshot counts as updated. Most keys have equal
+    rows on both dates; a digest per row finds the others, and only theirs are
+    compared column by column. That is one aggregation with min / max / count per
+    column: no row pairs are formed, and repeated rows change none of those.
+    ``carry`` columns are kept with their greatest value.
     """
     d1, d2 = as_date(d1), as_date(d2)
     rows = table.where(F.col("exec_date").isin(d1, d2)).select(*cols, "exec_date")
@@ -205,6 +201,11 @@ def changes_between(table: DataFrame, key: str, cols: list[str], d1, d2, carry=(
         F.max(F.col("exec_date") == F.lit(d1)).alias("_in1"),
         F.max(F.col("exec_date") == F.lit(d2)).alias("_in2"),
     ]
+    first, second = row_digest(others)
+    digests = rows.select(key, "exec_date", first.alias("_h1"), second.alias("_h2")).groupBy(key).agg(
+        *aggs, *[(F.min(h) == F.max(h)).alias(f"_same{h}") for h in ("_h1", "_h2")])
+    differing = digests.where("NOT (_in1 AND _in2 AND _same_h1 AND _same_h2)").select(F.col(key).alias("_key"))
+    rows = rows.join(differing, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     for c in others:
         differs = (~F.min(c).eqNullSafe(F.max(c))) | (
             (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.functions.columns import normalize_columns
 from civicflow.sources import store as ST
+from civicflow.sources.csv_records import scan_csv_records
+from civicflow.sources.replace import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -37,22 +39,29 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Writes a new Parquet dataset; an existing path is an error, never
-    overwritten (replacing a date goes through the snapshot store)."""
-    df.write.mode("errorifexists").parquet(path)
+    """Makes ``df`` the Parquet dataset at ``path``, in place of one that is there."""
+    replace_table(df, path)
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str, infer: bool = False, **options) -> int:
-    """Scans a CSV delivery, normalises its column names and writes it as
-    Parquet to ``dst``; returns the rows written. No shuffle."""
-    df = scan_csv_inferred(spark, src, **options) if infer else scan_csv(spark, src, **options)
-    df = normalize_columns(df)
-    write_parquet(df, dst)
+def _reader(infer: bool, split: bool):
+    if infer and split:
+        raise ValueError("types are inferred by Spark's reader, which cannot split records with line breaks")
+    return scan_csv_records if split else scan_csv_inferred if infer else scan_csv
+
+
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, infer: bool = False, split: bool = False, **options) -> int:
+    """Scans a CSV delivery, normalises its column names and makes it the
+    Parquet dataset at ``dst``; returns the rows written.
+
+    ``split``: quoted fields may hold line breaks, and still many tasks read one
+    file (see :mod:`civicflow.sources.csv_records`).
+    """
+    write_parquet(normalize_columns(_reader(infer, split)(spark, src, **options)), dst)
     return spark.read.parquet(dst).count()
 
 
 def ingest_datasets(spark: SparkSession, bronze: str, store: str, datasets, exec_date,
-                    infer: bool = False, **options) -> list[tuple[str, bool, str | None]]:
+                    infer: bool = False, split: bool = False, **options) -> list[tuple[str, bool, str | None]]:
     """Loads each dataset's CSV delivery of a run date
     (``<bronze>/<exec_date>/<dataset>.csv``) into the snapshot store; one
     dataset's failure does not stop the others. Returns
@@ -61,8 +70,7 @@ def ingest_datasets(spark: SparkSession, bronze: str, store: str, datasets, exec
     for ds in datasets:
         src = f"{bronze.rstrip('/')}/{exec_date}/{ds}.csv"
         try:
-            reader = scan_csv_inferred if infer else scan_csv
-            df = normalize_columns(reader(spark, src, **options))
+            df = normalize_columns(_reader(infer, split)(spark, src, **options))
             ST.write_snapshot(spark, df, store, ds, exec_date)
             out.append((ds, True, None))
         except Exception as exc:  # isolate any failure to its dataset

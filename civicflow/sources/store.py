@@ -1,203 +1,117 @@
-"""A dated snapshot store with atomic, idempotent replacement of one run date.
+"""Stored snapshots and state tables: plain Parquet, replaced as a whole.
 
-Layout under a store root (any Hadoop URI)::
+::
 
-    <store>/<table>/exec_date=<D>/version=<V>/part-*.parquet   data of one load
-    <store>/_log/                                              append-only commit log
+    <store>/<table>/exec_date=<D>/...     one run date's copy of a dataset
+    <store>/<table>/...                   a table without run dates
 
-A load writes its rows to a fresh version folder and then appends one row
-``(table, exec_date, version, rows, committed_at, sequence)`` to the commit log.
-Readers take, per date, the version committed last by ``sequence``, whatever the
-clock said; a load that stopped before its
-log row is invisible, and loading a date again supersedes the earlier load
-without touching other dates. Nothing is deleted: superseded versions stay on
-storage until an operator removes them.
-
-A load may also come in parts, such as one per delivered file: each part is
-recorded when it is complete, and readers see none of them until one commit
-publishes them together.
+Each load of a run date replaces that date's folder (see
+:mod:`civicflow.sources.replace`), so loading twice leaves one load's rows, other
+dates stay as they are, and any Parquet reader can use the tables.
 
 A store may sit on top of a base table (a stored table with an ``exec_date``
-column): dates the log does not mention are read from the base.
+column): dates that the store lacks are read from the base.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
-import threading
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from civicflow.sources.replace import beside, exists, folders, put_in_place, replace_table
 from civicflow.sources.tables import as_date
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("table", T.StringType()),
-    T.StructField("exec_date", T.DateType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-    T.StructField("note", T.StringType()),
-    T.StructField("sequence", T.LongType()),
-])
-
-
-# Threads of one session commit in turn, so that each gets its own sequence number.
-_COMMITS = threading.Lock()
-# The partition of tables that are not dated.
-STATE_DATE = "1970-01-01"
-
-
-def _root(store: str) -> str:
-    return store.rstrip("/")
+DATE_FOLDER = "exec_date="
 
 
 def table_root(store: str, table: str) -> str:
-    return f"{_root(store)}/{table}"
+    return f"{store.rstrip('/')}/{table}"
 
 
-def log_path(store: str) -> str:
-    return f"{_root(store)}/_log"
+def date_path(store: str, table: str, exec_date) -> str:
+    return f"{table_root(store, table)}/{DATE_FOLDER}{as_date(exec_date).isoformat()}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+# --- dated snapshots ------------------------------------------------------------
 
+def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, exec_date,
+                   metrics: dict[str, Column] | None = None, drop: tuple[str, ...] = ()) -> dict:
+    """Makes ``df`` the snapshot of ``table`` for one run date; an ``exec_date`` column is left to the folder's name.
 
-def read_log(spark: SparkSession, store: str) -> DataFrame:
-    if not _exists(spark, log_path(store)):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path(store))
+    The number of rows and any ``metrics`` (aggregate Columns over ``df``) are
+    observed while the rows are written, without a second pass. Columns in
+    ``drop`` feed the metrics only. Returns ``{"rows", **metrics}``.
+    """
+    path = date_path(store, table, exec_date)
+    counted = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    values = {"rows": F.count(F.lit(1)), **(metrics or {})}
+    # The names of metrics may differ from each other in case only.
+    observed = df.observe(counted, *[c.alias(f"m{i}") for i, c in enumerate(values.values())])
+    staged = beside(path, "staged")
+    observed.drop(*drop, "exec_date").write.mode("errorifexists").parquet(staged)
+    got = counted.get
+    put_in_place(spark, staged, path)
+    return {name: got[f"m{i}"] for i, name in enumerate(values)}
 
 
-def append_log(spark: SparkSession, store: str, table: str, exec_date, versions: dict[str, int],
-               note: str | None = None) -> None:
-    """Records one finished load, given as the rows of each of its versions;
-    the append is the commit point."""
-    with _COMMITS:
-        last = read_log(spark, store).agg(F.max("sequence")).first()[0]
-        now = _dt.datetime.now().replace(microsecond=0)
-        entries = [(table, as_date(exec_date), v, int(n), now, note, (last or 0) + 1) for v, n in versions.items()]
-        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path(store))
+def stored_dates(spark: SparkSession, store: str, table: str) -> list[_dt.date]:
+    """Run dates that the store has of a table: one folder each."""
+    names = folders(spark, table_root(store, table))
+    return [as_date(n.removeprefix(DATE_FOLDER)) for n in names if n.startswith(DATE_FOLDER)]
 
 
-def new_version() -> str:
-    return _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+def read_table(spark: SparkSession, store: str, table: str, base: DataFrame | None = None) -> DataFrame:
+    """All run dates of a table, with the base table's rows for dates that the store lacks."""
+    dates = stored_dates(spark, store, table)
+    if not dates:
+        if base is None:
+            raise FileNotFoundError(f"table {table!r} has no stored snapshots in {store}")
+        return base
+    own = spark.read.parquet(table_root(store, table))
+    if base is None:
+        return own
+    return own.select(*base.columns).unionByName(base.where(~F.col("exec_date").isin(dates)))
 
 
-def write_snapshot(spark: SparkSession, df: DataFrame, store: str, table: str, exec_date,
-                   note: str | None = None, metrics: dict[str, Column] | None = None,
-                   drop: tuple[str, ...] = (), part: bool = False) -> dict:
-    """Stores ``df`` (without an exec_date column, or with it equal to the run
-    date) as table ``table``'s snapshot for ``exec_date``, replacing an
-    earlier load of that date for readers.
-
-    The row count and any extra ``metrics`` (aggregate Columns over ``df``)
-    are observed while the rows are written -- no second pass -- and the
-    metrics are kept, as JSON, in the note of the load's commit-log row.
-    Columns in ``drop`` feed the metrics only and are not stored. A ``part`` is
-    recorded but stays unseen until :func:`publish_parts` commits it.
-    Returns ``{"version", "rows", **metrics}``.
-    """
-    d = as_date(exec_date)
-    version = new_version()
-    path = f"{table_root(store, table)}/exec_date={d.isoformat()}/version={version}"
-    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
-    extra = metrics or {}
-    observed = df.observe(obs, F.count(F.lit(1)).alias("_rows"), *[c.alias(k) for k, c in extra.items()])
-    # An undated table may hold its rows' own run dates.
-    data = observed.drop(*drop) if d == as_date(STATE_DATE) else observed.drop(*drop, "exec_date")
-    data.write.mode("errorifexists").parquet(path)
-    got = obs.get
-    rows = int(got["_rows"])
-    values = {k: got[k] for k in extra}
-    text = note
-    if values:
-        text = json.dumps({"note": note, "metrics": values}) if note else json.dumps({"metrics": values})
-    append_log(spark, store, parts_of(table) if part else table, d, {version: rows}, text)
-    return {"version": version, "rows": rows, **values}
-
-
-def parts_of(table: str) -> str:
-    """The name under which the log records a table's parts."""
-    return f"{table}/parts"
-
-
-def publish_parts(spark: SparkSession, store: str, table: str, exec_date, versions: dict[str, int]) -> None:
-    """Makes recorded parts (version to rows) the snapshot of one run date, all
-    at once. Does nothing if they were published together before, so that a
-    rerun does not replace a later load."""
+def read_snapshot_from_store(spark: SparkSession, store: str, table: str, exec_date,
+                             base: DataFrame | None = None) -> DataFrame:
+    """Rows of one run date exactly as stored (repeats kept)."""
     d = as_date(exec_date)
-    log = read_log(spark, store).where((F.col("table") == table) & (F.col("exec_date") == F.lit(d)))
-    before = log.groupBy("sequence").agg(F.collect_set("version").alias("versions")).collect()
-    if not any(set(r.versions) == set(versions) for r in before):
-        append_log(spark, store, table, d, versions)
+    if d in stored_dates(spark, store, table):
+        return spark.read.option("basePath", table_root(store, table)).parquet(date_path(store, table, d))
+    return read_table(spark, store, table, base).where(F.col("exec_date") == F.lit(d))
 
 
-def latest_versions(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """(exec_date, version) of the newest committed load of each date; a load
-    published in parts has several versions."""
-    log = read_log(spark, store).where(F.col("table") == table)
-    newest = log.groupBy("exec_date").agg(F.max("sequence").alias("sequence"))
-    return log.join(newest, ["exec_date", "sequence"], "left_semi").select("exec_date", "version")
+# --- tables without run dates -------------------------------------------------------
 
+def replace_state(df: DataFrame, store: str, table: str, merged: Iterable[str] = ()) -> None:
+    """Makes ``df`` the table, and notes in it which inputs (such as run dates) it has ``merged``."""
+    first = df.columns[0]
+    replace_table(df.withMetadata(first, {"merged": sorted(merged)}), table_root(store, table))
 
-def read_table(spark: SparkSession, store: str, table: str, base: DataFrame | None = None) -> DataFrame:
-    """All dates of a stored table: the newest committed load per date, plus
-    the base table's rows for dates never loaded into the store."""
-    latest = latest_versions(spark, store, table)
-    parts = []
-    if _exists(spark, table_root(store, table)):
-        data = spark.read.option("basePath", table_root(store, table)).parquet(table_root(store, table))
-        # A semi-join on the partition columns: Spark prunes the superseded
-        # and uncommitted version folders instead of reading them.
-        keep = [c for c in data.columns if c != "version"]
-        chosen = data.join(F.broadcast(latest), ["exec_date", "version"], "left_semi").select(*keep)
-        parts.append(chosen)
-    if base is not None:
-        own = base.join(F.broadcast(latest.select("exec_date").distinct()), "exec_date", "left_anti").select(*base.columns)
-        if parts:
-            cols = parts[0].columns
-            parts.append(own.select(*cols))
-        else:
-            parts.append(own)
-    if not parts:
-        raise FileNotFoundError(f"table {table!r} has no stored snapshots in {store}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def read_state(spark: SparkSession, store: str, table: str) -> tuple[DataFrame | None, list[str]]:
-    """An undated table that every commit replaces as a whole, or None before
-    the first commit, and the notes of its commits."""
-    log = read_log(spark, store).where(F.col("table") == table)
-    commits = log.select("version", "note").orderBy(F.col("sequence").desc(), F.col("version").desc()).collect()
-    if not commits:
-        return None, []
-    path = f"{table_root(store, table)}/exec_date={STATE_DATE}/version={commits[0].version}"
-    return spark.read.parquet(path), [c.note for c in commits]
 
+def read_state(spark: SparkSession, store: str, table: str) -> tuple[DataFrame | None, set[str]]:
+    """The table and the inputs that it has merged, or None before it was first written."""
+    path = table_root(store, table)
+    if not exists(spark, path):
+        return None, set()
+    found = spark.read.parquet(path)
+    return found, set(found.schema[0].metadata.get("merged", []))
 
-def read_parts(spark: SparkSession, store: str, table: str) -> DataFrame | None:
-    """Every committed load of an append-only table (all versions of all
-    dates), or None before the first commit."""
-    if not _exists(spark, table_root(store, table)):
-        return None
-    committed = read_log(spark, store).where(F.col("table") == table).select("exec_date", "version").distinct()
-    data = spark.read.option("basePath", table_root(store, table)).parquet(table_root(store, table))
-    keep = [c for c in data.columns if c not in ("version", "exec_date")]
-    return data.join(F.broadcast(committed), ["exec_date", "version"], "left_semi").select(*keep)
 
+def add_part(df: DataFrame, store: str, table: str) -> None:
+    """Adds rows to a table that only grows; readers see all of them or none."""
+    path = f"{table_root(store, table)}/part={uuid.uuid4().hex}"
+    staged = beside(path, "staged")
+    df.write.mode("errorifexists").parquet(staged)
+    put_in_place(df.sparkSession, staged, path)
 
-def read_snapshot_from_store(spark: SparkSession, store: str, table: str, exec_date,
-                             base: DataFrame | None = None) -> DataFrame:
-    """Rows of one run date exactly as stored (repeats kept)."""
-    return read_table(spark, store, table, base).where(F.col("exec_date") == F.lit(as_date(exec_date)))
+
+def read_parts(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """All rows added to a growing table, or None if there are no parts yet."""
+    path = table_root(store, table)
+    return spark.read.parquet(path).drop("part") if folders(spark, path) else None

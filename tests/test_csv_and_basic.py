@@ -39,8 +39,10 @@ def test_csv_to_parquet_and_isolated_datasets(spark, scratch_dir):
     _write(f"{scratch_dir}/bronze/2021-09-18/good.csv", "Incident ID,Road Condition\n1,DRY\n2,\n")
     n = CF.csv_to_parquet(spark, f"{scratch_dir}/bronze/2021-09-18/good.csv", f"{scratch_dir}/silver")
     assert n == 2 and CF.scan_parquet(spark, f"{scratch_dir}/silver").columns == ["incident_id", "road_condition"]
-    with pytest.raises(Exception):
-        CF.write_parquet(CF.scan_parquet(spark, f"{scratch_dir}/silver"), f"{scratch_dir}/silver")
+    # A dataset may be replaced by one made from itself.
+    CF.write_parquet(CF.scan_parquet(spark, f"{scratch_dir}/silver").limit(1).select("road_condition"), f"{scratch_dir}/silver")
+    again = CF.scan_parquet(spark, f"{scratch_dir}/silver")
+    assert again.columns == ["road_condition"] and again.count() == 1
     status = CF.ingest_datasets(spark, f"{scratch_dir}/bronze", f"{scratch_dir}/store", ["missing", "good"], "2021-09-18")
     assert status[0][:2] == ("missing", False) and status[1] == ("good", True, None)
     assert ST.read_snapshot_from_store(spark, f"{scratch_dir}/store", "good", "2021-09-18").count() == 2
@@ -81,3 +83,24 @@ def test_month_category_and_monthly_totals(spark):
     assert got == {(2014, 1, "DRY"): 2, (2014, 2, None): 1}
     daily = spark.createDataFrame([(dt.date(2014, 1, 5), 2), (dt.date(2014, 1, 6), 3), (None, 7)], "d date, n long")
     assert [(r.mth, r.year, r.n) for r in B.monthly_totals(daily, "d", "n").collect()] == [(1, 2014, 5)]
+
+
+def test_csv_with_line_breaks_is_read_by_many_tasks(spark, scratch_dir):
+    """The rows of Spark's own reader, which gives such a file to one task. Made-up text."""
+    import os
+
+    rows = ["Id, Free  Text ,c", '1,"two\nlines, and a ""quote""",x', "2,,", "", '3,"",short', "4", "5,a,b,extra", '6,"\n\n",é']
+    os.makedirs(f"{scratch_dir}/in")
+    _write(f"{scratch_dir}/in/a.csv", "\n".join(rows + [f'{i},"text\n{i}",z' for i in range(400)]) + "\n")
+    _write(f"{scratch_dir}/in/b.csv", "\n".join(rows))
+    expected = spark.read.csv(f"{scratch_dir}/in", header=True, multiLine=True, escape='"')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+        got = CF.scan_csv_records(spark, f"{scratch_dir}/in")
+        assert spark.read.text(f"{scratch_dir}/in/a.csv").rdd.getNumPartitions() > 5
+        found = sorted(map(tuple, got.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got.columns == expected.columns
+    assert found == sorted(map(tuple, expected.collect()), key=str)

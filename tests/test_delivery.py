@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from civicflow.plans import ingest as I
 from civicflow.sources import delivery as V
 from civicflow.sources import store as ST
+from civicflow.sources.replace import beside
 
 
 def _python_records(lines):
@@ -193,18 +194,18 @@ def test_rerun_is_idempotent(spark, root, scratch_dir):
 
 
 def test_resume_after_stop_loads_each_file_once(spark, root, scratch_dir, monkeypatch):
-    store, write, calls = f"{scratch_dir}/resume", ST.write_snapshot, []
+    store, put, calls = f"{scratch_dir}/resume", I.put_in_place, []
 
     def failing(*args, **kwargs):
         calls.append(args)
         if len(calls) == 2:
             raise OSError("made up for the test: storage is gone")
-        return write(*args, **kwargs)
+        return put(*args, **kwargs)
 
-    monkeypatch.setattr(ST, "write_snapshot", failing)
+    monkeypatch.setattr(I, "put_in_place", failing)
     with pytest.raises(OSError, match="storage is gone"):
         I.resume_ingest_after_stop(spark, root, store=store)
-    monkeypatch.setattr(ST, "write_snapshot", write)
+    monkeypatch.setattr(I, "put_in_place", put)
     done = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=store).collect()}
     again = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=store).collect()}
     once = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=f"{scratch_dir}/r1").collect()}
@@ -259,21 +260,21 @@ def test_quarantine_judges_records_by_their_own_header(spark, scratch_dir):
         ("a.csv", 3, "bad_value", "incident_id", "x,11"), ("a.csv", 4, "field_count", None, "2,20,extra"),
         ("b.csv", 3, "bad_value", "incident_id", "31,y"),
     ]
-    assert ST.read_log(spark, store).where("table = 'accident_reports'").count() == 0
+    assert ST.stored_dates(spark, store, "accident_reports") == []
     partial = _tiny_root(spark, f"{scratch_dir}/q2", {"a.csv": files["a.csv"], "b.csv": []})
     assert I.quarantine_bad_records(spark, partial, store=f"{scratch_dir}/own2").count() == 2
-    assert ST.read_log(spark, f"{scratch_dir}/own2").where("table = 'accident_reports'").count() == 0
+    assert ST.stored_dates(spark, f"{scratch_dir}/own2", "accident_reports") == []
 
 
 def test_readers_see_all_files_of_a_resumed_load_once(spark, scratch_dir, monkeypatch):
     files = {"a.csv": ["Incident ID,Offense ID", "1,10", "2,20"], "b.csv": ["INCIDENT_ID,OFFENSE_ID", "3,30"]}
     root, store = _tiny_root(spark, f"{scratch_dir}/r", files), f"{scratch_dir}/seen"
-    publish = ST.publish_parts
-    monkeypatch.setattr(ST, "publish_parts", lambda *args: 1 / 0)
+    put, visible = I.put_in_place, ST.date_path(store, "accident_reports", "2021-09-18")
+    monkeypatch.setattr(I, "put_in_place", lambda spark, staged, path: 1 / 0 if path == visible else put(spark, staged, path))
     with pytest.raises(ZeroDivisionError):
         I.resume_ingest_after_stop(spark, root, store=store)
-    assert ST.latest_versions(spark, store, "accident_reports").count() == 0
-    monkeypatch.setattr(ST, "publish_parts", publish)
+    assert ST.stored_dates(spark, store, "accident_reports") == []
+    monkeypatch.setattr(I, "put_in_place", put)
     for _ in range(2):
         loads = {r.file_name: r.rows_loaded for r in I.resume_ingest_after_stop(spark, root, store=store).collect()}
         assert loads == {"a.csv": 2, "b.csv": 1}
@@ -306,8 +307,8 @@ def test_uncommitted_load_is_invisible(spark, scratch_dir):
     store = f"{scratch_dir}/store"
     df = spark.createDataFrame([(1,), (2,)], "v int")
     ST.write_snapshot(spark, df, store, "t", "2021-09-18")
-    # A load that stopped after writing its files but before committing.
-    df.union(df).write.parquet(f"{store}/t/exec_date=2021-09-18/version=99999999T000000000000-stopped")
+    # A load that stopped after writing its files but before they were put in place.
+    df.union(df).write.parquet(beside(ST.date_path(store, "t", "2021-09-18"), "staged"))
     assert ST.read_snapshot_from_store(spark, store, "t", "2021-09-18").count() == 2
     ST.write_snapshot(spark, df.limit(1), store, "t", "2021-09-18")
     assert ST.read_snapshot_from_store(spark, store, "t", "2021-09-18").count() == 1
@@ -337,20 +338,3 @@ def test_numbers_are_decimal_text(spark):
 
     rows = spark.createDataFrame([(t,) for t in ("1.5", "-2", "NaN", "Infinity", "1d", "0x1")], "t string")
     assert [r[0] for r in rows.select(I.convert(rows.t, T.DoubleType())).collect()] == [1.5, -2.0, None, None, None, None]
-
-
-def test_the_last_load_wins_when_the_clock_goes_back(spark, scratch_dir, monkeypatch):
-    import datetime as dt
-
-    store = f"{scratch_dir}/clock"
-    ST.write_snapshot(spark, spark.range(1), store, "t", "2021-01-01")
-
-    class Earlier:
-        class datetime:
-            @staticmethod
-            def now():
-                return dt.datetime(2001, 1, 1)
-
-    monkeypatch.setattr(ST, "_dt", Earlier)
-    ST.write_snapshot(spark, spark.range(5), store, "t", "2021-01-01")
-    assert ST.read_table(spark, store, "t").count() == 5
