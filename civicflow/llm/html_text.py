@@ -24,11 +24,15 @@ SURGE_SHARE = 0.1
 # Characters of a line that count towards the densest window, so that long blocks do not hide ordinary paragraphs.
 PARAGRAPH = 400
 
+# Attributes end at the next tag if their own tag is never closed. So each character is read a few times at most,
+# however broken a page is. A quote that nothing closes is a character like others.
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^<>'"]|["'])*+"""
+_END = r"(?:>|(?=<)|\Z)"
 _HIDDEN = re.compile(
-    r"(?is)<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|"
-    r"<(script|style|noscript|template|textarea|select|svg|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"(?is)<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|"
+    rf"<(script|style|noscript|template|textarea|select|svg|iframe|object|title)\b{_ATTRIBUTES}{_END}.*?(?:</\1\s*>|\Z)"
 )
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""")
+_TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({_ATTRIBUTES}){_END}|<[!?][^<>]*+{_END}")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _UNSEEN = re.compile(r"""(?i)(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,6 +52,13 @@ ASIDE_WORDS = frozenset(
     "reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
     "widget widgets".split()
 )
+# Words that say nothing about what an element holds. Beside any other word a name means something else: a "share-price"
+# is no sharing button, and a page "with-sidebar" is more than the sidebar.
+PLAIN_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons center column container content form global group "
+    "holder inner item items left link links list main message more outer page panel post posts primary region right row "
+    "section secondary site slot stories story text title top unit wrap wrapper".split()
+)
 ARTICLE_TAGS = frozenset(("article", "main"))
 
 
@@ -63,10 +74,12 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return not (tag == "header" and in_article)
     if not attributes or tag in ("body", "html") or tag in ARTICLE_TAGS and not in_article and "omment" not in attributes:
         return False
-    words = {w.lower() for names in _NAMES.findall(attributes) for w in _WORD.findall(" ".join(names))}
-    if in_article and "header" in words:
-        words -= {"header"}
-    return not words.isdisjoint(ASIDE_WORDS) or _UNSEEN.search(attributes) is not None
+    for name in " ".join("".join(names) for names in _NAMES.findall(attributes)).split():
+        words = {w.lower() for w in _WORD.findall(name) if len(w) > 1}
+        told = words & ASIDE_WORDS - ({"header"} if in_article else set())
+        if told and words <= ASIDE_WORDS | PLAIN_WORDS:
+            return True
+    return _UNSEEN.search(attributes) is not None
 
 
 def page_lines(page: str) -> list[Line]:

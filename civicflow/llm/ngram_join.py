@@ -14,6 +14,7 @@ each member has and which members hang together.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -182,8 +183,11 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "do
     smallest id), ``n_links`` (other documents that it is linked with),
     ``text_hash`` (of the text) and ``stays``, which holds for one text of each
     group. Texts without words, null ones included, have no links and are
-    groups of their own. A null id is larger than all others.
+    groups of their own. A null id is larger than all others. A ``threshold``
+    below 0.8 is refused, as the bands would miss some of its pairs.
     """
+    if threshold < THRESHOLD:
+        raise ValueError(f"threshold must be at least {THRESHOLD}")
     least = least_matches(threshold, TOLERANCE)
     signed = stored(_signed(docs, id_col, text_col), "signatures")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "values"))
@@ -292,6 +296,7 @@ def _grams(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> Da
 def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keeps one document of each group of near copies, with all its columns; repeated rows count as copies."""
     kept = near_copies(docs, threshold, id_col, text_col).where("stays").select(F.col(id_col).alias("_id"), "text_hash")
-    rows = docs.withColumn("_hash", F.xxhash64(text_col))
-    same = rows[id_col].eqNullSafe(kept["_id"]) & (rows["_hash"] == kept["text_hash"])
-    return rows.join(kept.distinct(), same, "left_semi").dropDuplicates([id_col, "_hash"]).drop("_hash")
+    text_hash = f"_hash_{uuid.uuid4().hex}"  # unlike any column of the documents
+    rows = docs.withColumn(text_hash, F.xxhash64(text_col))
+    same = rows[id_col].eqNullSafe(kept["_id"]) & (rows[text_hash] == kept["text_hash"])
+    return rows.join(kept.distinct(), same, "left_semi").dropDuplicates([id_col, text_hash]).drop(text_hash)

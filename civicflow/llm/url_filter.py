@@ -32,21 +32,23 @@ class Rule(NamedTuple):
 
 
 class DigestArray:
-    """Strings in the order of their digests, in three files mapped into memory."""
+    """Strings in the order of their digests, each with a small number, in files mapped into memory."""
 
     def __init__(self, folder: str, name: str):
-        self._keys, self._ends, self._text = (
-            np.load(os.path.join(folder, f"{name}-{part}.npy"), mmap_mode="r") for part in ("keys", "ends", "text")
+        self._keys, self._ends, self._text, self.numbers = (
+            np.load(os.path.join(folder, f"{name}-{part}.npy"), mmap_mode="r") for part in ("keys", "ends", "text", "numbers")
         )
 
     @staticmethod
-    def write(strings: Iterable[str], folder: str, name: str) -> list[str]:
-        """Writes the files and returns their paths."""
-        entries = sorted((xxhash.xxh64_intdigest(s), s.encode()) for s in set(strings))
+    def write(strings: Iterable[str] | dict[str, int], folder: str, name: str) -> list[str]:
+        """Writes the files and returns their paths; strings without numbers get 0."""
+        numbers = strings if isinstance(strings, dict) else dict.fromkeys(strings, 0)
+        entries = sorted((xxhash.xxh64_intdigest(s), s.encode(), n) for s, n in numbers.items())
         parts = {
-            "keys": np.array([key for key, _ in entries], np.uint64),
-            "ends": np.cumsum([0, *(len(s) for _, s in entries)], dtype=np.int64),
-            "text": np.frombuffer(b"".join(s for _, s in entries), np.uint8),
+            "keys": np.array([key for key, _, _ in entries], np.uint64),
+            "ends": np.cumsum([0, *(len(s) for _, s, _ in entries)], dtype=np.int64),
+            "text": np.frombuffer(b"".join(s for _, s, _ in entries), np.uint8),
+            "numbers": np.array([n for _, _, n in entries], np.uint8),
         }
         paths = []
         for part, values in parts.items():
@@ -62,24 +64,28 @@ class DigestArray:
 
     def contains(self, strings: list[str]) -> np.ndarray:
         """Whether each string is in the array."""
+        return self.places(strings) >= 0
+
+    def places(self, strings: list[str]) -> np.ndarray:
+        """Where each string is in the array, or -1."""
         digests = np.fromiter(map(xxhash.xxh64_intdigest, strings), np.uint64, len(strings))
-        found = np.zeros(len(strings), bool)
+        found = np.full(len(strings), -1)
         at = np.searchsorted(self._keys, digests)
         open_ = np.flatnonzero(at < len(self))
         while len(open_):  # strings that share a digest lie side by side
             open_ = open_[self._keys[at[open_]] == digests[open_]]
             same = np.array([self[at[i]] == strings[i] for i in open_], bool)
-            found[open_[same]] = True
+            found[open_[same]] = at[open_[same]]
             open_ = open_[~same]
             at[open_] += 1
             open_ = open_[at[open_] < len(self)]
         return found
 
 
-def _publish(spark: SparkSession, rules: list[Rule]) -> str:
+def _publish(spark: SparkSession, rules: dict[str, int]) -> str:
     """Hands the rules' digest array to every executor; returns its name there."""
     name = f"url-rules-{uuid.uuid4().hex}"
-    for path in DigestArray.write([r.host + r.path for r in rules], tempfile.mkdtemp(prefix="url-rules-"), name):
+    for path in DigestArray.write(rules, tempfile.mkdtemp(prefix="url-rules-"), name):
         spark.sparkContext.addFile(path)
     return name
 
@@ -99,15 +105,14 @@ def judge_urls(
     verdicts = {r.host + r.path: r.verdict for r in rules}
     if len(verdicts) < len({(r.host + r.path, r.verdict) for r in rules}):
         raise ValueError("two rules for the same addresses disagree")
-    name = _publish(pages.sparkSession, rules)
-    path_lengths = sorted({len(r.path) for r in rules})
+    kinds = sorted(set(verdicts.values()))
+    name = _publish(pages.sparkSession, {rule: kinds.index(verdict) for rule, verdict in verdicts.items()})
+    host_lengths, path_lengths = {len(r.host) for r in rules}, {len(r.path) for r in rules}
 
     def starts(host: str, path: str) -> list[str]:
         """What a fitting rule can say, longest first."""
-        endings = [host]
-        while "." in endings[-1]:
-            endings.append(endings[-1].partition(".")[2])
-        fits = [(len(e) + n, len(e), e + path[:n]) for e in endings for n in path_lengths if n <= len(path)]
+        endings = [n for n in host_lengths if n == len(host) or n < len(host) and host[-n - 1] == "."]
+        fits = [(n + m, n, host[len(host) - n :] + path[:m]) for n in endings for m in path_lengths if m <= len(path)]
         return [text for _, _, text in sorted(fits, reverse=True)]
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +120,13 @@ def judge_urls(
         for batch in batches:
             hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             tries = [starts(h, p) for h, p in zip(hosts, paths)]
-            hit = iter(known.contains([text for texts in tries for text in texts]).tolist())
-            found = []
+            places = iter(known.places([text for texts in tries for text in texts]).tolist())
+            found, said = [], []
             for texts in tries:
-                hits = [text for text in texts if next(hit)]
-                found.append(hits[0] if hits else None)
-            columns = [*batch.columns, pa.array(found, pa.string())]
-            columns.append(pa.array([verdicts.get(rule, default) for rule in found], pa.string()))
+                hits = [(text, at) for text, at in zip(texts, places) if at >= 0] if texts else []
+                found.append(hits[0][0] if hits else None)
+                said.append(kinds[known.numbers[hits[0][1]]] if hits else default)
+            columns = [*batch.columns, pa.array(found, pa.string()), pa.array(said, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "host", "path", "rule", "verdict"])
 
     address = r"(?s)^.*?://([^/?#]*)([^?#]*)"

@@ -55,6 +55,28 @@ def test_url_rules(spark):
         judge_urls(pages, [*RULES, Rule("com", "/", "block")])
 
 
+def plain_verdict(url: str | None, rules: list[Rule]) -> tuple:
+    address = (url or "").partition("://")[2]
+    host = address[: min([address.find(c) for c in "/?#" if c in address], default=len(address))]
+    path = address[len(host) :].partition("?")[0].partition("#")[0] if not address[len(host) :].startswith(("?", "#")) else ""
+    host = "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
+    fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+    best = max(fits, key=lambda r: (len(r.host + r.path), len(r.host)), default=None)
+    return host, path, best and best.host + best.path, best.verdict if best else "allow"
+
+
+def test_url_rules_equal_trying_all(spark):
+    rng = np.random.default_rng(8)
+    hosts, paths = ["a.b", "b", "x.a.b", "xa.b", "a.b.", ".b", ""], ["/", "/en/", "/en", "/en/x/", ""]
+    rules = [Rule(str(h), str(p), str(rng.choice(["allow", "block"]))) for h in hosts[:4] for p in paths[:4] if rng.random() < 0.6]
+    urls = [f"{s}{h}{p}{q}" for s in ("http://", "://", "") for h in [*hosts, "Y.A.B", "." * 9 + "b"] for p in [*paths, "/en/x/y"] for q in ("", "?a/en/", "#/")]
+    urls += [None, "http://" + "a." * 20_000 + "b/en/" + "y" * 20_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r[0]: tuple(r)[1:] for r in judge_urls(pages, rules).collect()}
+    assert got == {i: plain_verdict(u, rules) for i, u in enumerate(urls)}
+    assert judge_urls(pages.limit(0), rules).count() == 0 and {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
+
+
 def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     class Short:
         @staticmethod

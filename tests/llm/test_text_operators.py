@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -247,3 +248,51 @@ def test_word_losses_equal_a_direct_computation(spark, monkeypatch, block_bytes)
         assert rows[i].background_loss == pytest.approx(loss([t for j, t in words.items() if j != i], text))
         assert rows[i].target_loss == pytest.approx(loss([words[j] for j in (1, 5) if j != i], text))
     assert lm_scores.score_likeness(docs.limit(0), target).count() == 0
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a "', "<a '\"", "<a x='", "<!-- ", "<! ", "<![CDATA[ ", "<script ", "<title></title ", "<div class='x' "])
+def test_broken_pages_take_time_by_their_length(broken):
+    """A page four times as long may take ten times as long at most; reading on from every tag took sixteen times."""
+    def seconds(n: int) -> float:
+        begin = time.process_time()
+        html_text.main_text("<p>text</p>" + broken * n)
+        return time.process_time() - begin
+
+    assert min(seconds(40_000) for _ in range(2)) < 10 * max(0.02, min(seconds(10_000) for _ in range(3)))
+
+
+def test_names_that_only_mention_an_aside_keep_their_text():
+    text = "word " * 60 + "end."
+    page = f'<body><div class="layout with-sidebar"><p>{text}</p><p class="share-price">The share fell.</p></div><div class="ad-box">Buy!</div></body>'
+    assert html_text.main_text(page) == f"{text} The share fell."
+    for name in ("cookie-notice", "sidebar", "share-buttons", "related-articles", "comment-list", "newsletter"):
+        assert html_text.main_text(f'<article><p>{text}</p><div class="x {name}">Other</div></article>') == text
+
+
+def test_pages_without_rows(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert html_text.extract_text(pages).collect() == []
+
+
+@needs_vocabularies
+def test_the_whole_pipeline_on_few_and_no_rows(spark, tmp_path):
+    """Made-up documents: good prose, junk, a near copy, a benchmark copy, nulls and a column that stages use themselves."""
+    rng = np.random.default_rng(1)
+    words = [f"{a}{b}" for a in ("ta", "mor", "li", "sen") for b in ("den", "ra", "vo", "mi", "ke")]
+    prose = [" ".join(rng.choice(words, 80)) + "." for _ in range(60)]
+    junk = ["$$ ## 00 " * 30 + str(i) for i in range(60)]
+    item = " ".join(f"item{i}" for i in range(20))
+    texts = [*prose, *junk, prose[0] + " ta", f"{prose[1]} {item} {prose[2]}", None, ""]
+    docs = [(i, t, None, "s", 1, "x") for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, _hash string"
+    labels = spark.createDataFrame([(i, int(i < 60), 0) for i in range(120)], "doc_id long, quality int, toxic int")
+    for name, rows in (("some", docs), ("none", [])):
+        root = str(tmp_path / name)
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/documents.parquet")
+        labels.write.parquet(f"{root}/labels.parquet")
+        spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+        kept = {r.doc_id for r in corpus_pipeline.run(spark, root).select("doc_id").collect()}
+        if rows:
+            assert set(range(1, 60)) <= kept and not kept & {*range(60, 120), 121} and len(kept & {0, 120}) == 1
+        else:
+            assert kept == set()
