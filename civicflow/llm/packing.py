@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ from civicflow.llm.storage import stored
 from civicflow.llm.text import slices
 from civicflow.llm.tokens import WordEncoder, read_merges
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Placement(NamedTuple):
     """Pieces ``first_rank`` and following of one length go to sequences ``first_sequence`` and following,
@@ -129,22 +131,8 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Placement]
     return plan.placements, plan.sequences
 
 
-def token_pieces(
-    docs: DataFrame,
-    vocabulary: str,
-    capacity: int = 4096,
-    end_id: int = 1,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    keep_ids: bool = False,
-) -> DataFrame:
-    """Token ids of each text with ``end_id`` after them, cut every ``capacity`` tokens.
-
-    Returns ``id_col``, ``piece`` (from 0), ``start``, ``length`` and
-    ``ids_crc32`` (over the ids as little-endian unsigned 32-bit numbers), with
-    ``keep_ids`` also ``token_ids``. A null or empty text is just ``end_id``;
-    repeated rows give their own pieces.
-    """
+def _cutter(vocabulary: str, capacity: int, end_id: int, keep_ids: bool) -> tuple[BatchStep, str]:
+    """The step from (id, text) to pieces of token ids, and the columns that it adds to the id."""
     merges = read_merges(vocabulary)
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["token_ids"] * keep_ids
 
@@ -168,25 +156,13 @@ def token_pieces(
                     columns += [pa.ListArray.from_arrays(ends, np.concatenate(parts).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    out = docs.select(id_col, text_col).mapInArrow(cut, schema + ", token_ids array<int>" * keep_ids)
-    return out.withColumnRenamed("id", id_col)
-
+    return cut, "piece int, start bigint, length bigint, ids_crc32 bigint" + ", token_ids array<int>" * keep_ids
 
-def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces, so that no sequence exceeds ``capacity``.
 
-    The pieces of a sequence lie there without gaps from 0 on. Every length
-    must be from 1 to ``capacity``; others raise an error. All rows and columns
-    are kept; columns already called ``sequence_id`` or ``offset`` are
-    replaced.
-    """
-    pieces = pieces.drop("sequence_id", "offset")
-    columns = pieces.columns
+def _numberer(capacity: int, length_col: str) -> BatchStep:
+    """The step that numbers the pieces of each length that one task sees: adds ``_block`` and ``_rank``."""
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Numbers the pieces of each length that one task sees."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             lengths = np.asarray(batch.column(batch.schema.get_field_index(length_col)), dtype=np.int64)
@@ -200,7 +176,71 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") ->
             extra = [pa.array(np.full(len(lengths), block, np.int32)), pa.array(ranks)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *extra], [*batch.schema.names, "_block", "_rank"])
 
-    rows = stored(pieces.mapInArrow(numbered, _with(pieces, "_block int, _rank bigint")), "pack-pieces")
+    return number
+
+
+def token_pieces(
+    docs: DataFrame,
+    vocabulary: str,
+    capacity: int = 4096,
+    end_id: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep_ids: bool = False,
+) -> DataFrame:
+    """Token ids of each text with ``end_id`` after them, cut every ``capacity`` tokens.
+
+    Returns ``id_col``, ``piece`` (from 0), ``start``, ``length`` and
+    ``ids_crc32`` (over the ids as little-endian unsigned 32-bit numbers), with
+    ``keep_ids`` also ``token_ids``. A null or empty text is just ``end_id``;
+    repeated rows give their own pieces.
+    """
+    cut, added = _cutter(vocabulary, capacity, end_id, keep_ids)
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(cut, f"id {kind}, {added}").withColumnRenamed("id", id_col)
+
+
+def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") -> DataFrame:
+    """Adds ``sequence_id`` and ``offset`` to pieces, so that no sequence exceeds ``capacity``.
+
+    The pieces of a sequence lie there without gaps from 0 on. Every length
+    must be from 1 to ``capacity``; others raise an error. All rows and columns
+    are kept; columns already called ``sequence_id`` or ``offset`` are
+    replaced.
+    """
+    pieces = pieces.drop("sequence_id", "offset")
+    numbered = pieces.mapInArrow(_numberer(capacity, length_col), _with(pieces, "_block int, _rank bigint"))
+    return _arranged(numbered, capacity, length_col)
+
+
+def pack_documents(
+    docs: DataFrame,
+    vocabulary: str,
+    capacity: int = 4096,
+    end_id: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep_ids: bool = False,
+) -> DataFrame:
+    """The pieces of :func:`token_pieces`, packed as by :func:`pack`.
+
+    One Python step cuts and numbers the pieces, so that a task needs one
+    worker and token ids reach the JVM once.
+    """
+    cut, added = _cutter(vocabulary, capacity, end_id, keep_ids)
+    number = _numberer(capacity, "length")
+    kind = docs.schema[id_col].dataType.simpleString()
+    numbered = docs.select(id_col, text_col).mapInArrow(
+        lambda batches: number(cut(batches)), f"id {kind}, {added}, _block int, _rank bigint"
+    )
+    return _arranged(numbered, capacity, "length").withColumnRenamed("id", id_col)
+
+
+def _arranged(numbered: DataFrame, capacity: int, length_col: str) -> DataFrame:
+    """Places numbered pieces in sequences."""
+    pieces = numbered.drop("_block", "_rank")
+    columns = pieces.columns
+    rows = stored(numbered, "pack-pieces")
     # Counts of each task's pieces, and how many of a length the tasks before it hold.
     in_block = rows.groupBy(F.col(length_col).alias("_length"), F.col("_block").alias("_of")).agg(
         F.count("*").alias("_n")

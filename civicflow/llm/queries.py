@@ -11,7 +11,7 @@ from civicflow.llm.decontamination import find_copies
 from civicflow.llm.html_text import extract_text
 from civicflow.llm.lm_scores import score_likeness
 from civicflow.llm.ngram_join import near_copies
-from civicflow.llm.packing import pack, token_pieces
+from civicflow.llm.packing import pack_documents
 from civicflow.llm.quality import fit_quality, held_out, score_quality
 from civicflow.llm.sharding import assign_shards
 from civicflow.llm.simhash import fingerprint_groups
@@ -38,7 +38,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens placed in sequences of 4096."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(_table(spark, root, "documents"), vocabulary))
+    return pack_documents(_table(spark, root, "documents"), vocabulary)
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ import regex
 import tiktoken
 
 # Encoded words that a task remembers from one slice of texts to the next.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 # Beyond common Latin letters, the library itself sees to letter classes, case and composition.
 COMMON_LATIN = regex.compile("[\x00-\u012f\u0131-\u024f]*").fullmatch
 

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 import corpus_pipeline
 from civicflow.llm import html_text, lm_scores, ngram_join, quality
 from civicflow.llm.decontamination import find_copies
-from civicflow.llm.packing import pack, plan_packing, token_pieces
+from civicflow.llm.packing import pack, pack_documents, plan_packing, token_pieces
 from civicflow.llm.text import word_hashes
 from civicflow.llm.token_counts import TokenCounter, count_tokens, whole_tokens
 from civicflow.llm.tokens import WordEncoder, load_tokenizer, read_merges
@@ -80,7 +80,9 @@ def test_packing_plan_is_a_packing(counts):
 def test_packed_pieces_hold_every_token(spark):
     texts = ["word " * 40, "a b c", None, "", "a b c", "x " * 7]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = pack(token_pieces(docs, WORD_FILE, capacity=16, keep_ids=True), capacity=16).collect()
+    rows = pack_documents(docs, WORD_FILE, capacity=16, keep_ids=True).collect()
+    apart = pack(token_pieces(docs, WORD_FILE, capacity=16, keep_ids=True), capacity=16)
+    assert sorted(map(tuple, apart.collect()), key=str) == sorted(map(tuple, rows), key=str)
     coder = load_tokenizer(WORD_FILE)
     for i, text in enumerate(texts):
         pieces = sorted((r.piece, r.start, r.token_ids, r.ids_crc32) for r in rows if r.doc_id == i)
@@ -92,7 +94,7 @@ def test_packed_pieces_hold_every_token(spark):
         spans = sorted((r.offset, r.length) for r in rows if r.sequence_id == sequence)
         assert [o for o, _ in spans] == [sum(n for _, n in spans[:k]) for k in range(len(spans))]
         assert sum(n for _, n in spans) <= 16
-    assert pack(token_pieces(docs.limit(0), WORD_FILE)).count() == 0
+    assert pack_documents(docs.limit(0), WORD_FILE).count() == 0
 
 
 @needs_vocabularies
