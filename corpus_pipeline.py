@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.llm.decontamination import find_copies
 from civicflow.llm.ngram_join import drop_near_copies
-from civicflow.llm.packing import pack, token_pieces
+from civicflow.llm.packing import pack_documents
 from civicflow.llm.quality import fit_quality, score_quality
 from civicflow.llm.storage import stored
 
@@ -37,7 +37,7 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places the tokens of all documents in sequences of 4096; each piece comes with its token ids."""
-    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
