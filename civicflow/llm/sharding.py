@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.config import run_dir
 from civicflow.llm.storage import stored
 
 # Bits by which a pass looks beyond evenly filled shards; what needs more goes through another pass.
@@ -34,17 +35,14 @@ def assign_shards(rows: DataFrame, key_col: str, bytes_col: str, limit: int) ->
     count as none. All columns are kept, columns already called ``shard`` or
     ``shard_bytes`` replaced.
     """
-    rows = rows.drop("shard", "shard_bytes")
-    columns = rows.columns
-    size = F.coalesce(F.col(bytes_col), F.lit(0)).cast("bigint")
+    # The row travels as one value, whatever its columns are called.
     left = stored(
-        rows.withColumns(
-            {
-                "_size": size,
-                "_address": F.xxhash64(F.col(key_col)),
-                "_other": F.xxhash64(F.col(key_col), F.monotonically_increasing_id()),
-                "_prefix": F.lit(""),
-            }
+        rows.select(
+            F.struct(*rows.drop("shard", "shard_bytes").columns).alias("_row"),
+            F.coalesce(F.col(bytes_col), F.lit(0)).cast("bigint").alias("_size"),
+            F.xxhash64(F.col(key_col)).alias("_address"),
+            F.xxhash64(F.col(key_col), F.monotonically_increasing_id()).alias("_other"),
+            F.lit("").alias("_prefix"),
         ),
         "shard-rows",
     )
@@ -78,17 +76,32 @@ def assign_shards(rows: DataFrame, key_col: str, bytes_col: str, limit: int) ->
             .select("_cell", "_to.shard", "_to.shard_bytes", "_one_key")
         )
         found = stored(rows_in.join(directory, "_cell"), "shard-found")
-        parts.append(found.where(F.col("shard").isNotNull()).select(*columns, "shard", "shard_bytes"))
+        parts.append(found.where(F.col("shard").isNotNull()).select("_row", "shard", "shard_bytes"))
         # Entries still too large go on with the next bits, those of a single key with its rows' own hash.
         again = F.col("_one_key") & ~F.contains("_cell", F.lit("+"))
         left = found.where(F.col("shard").isNull()).select(
-            *columns,
+            "_row",
             "_size",
             F.when(F.col("_one_key"), F.col("_other")).otherwise(F.shiftleft("_address", depth)).alias("_address"),
             F.when(F.col("_one_key"), F.xxhash64("_other")).otherwise(F.col("_other")).alias("_other"),
             F.when(again, F.concat("_cell", F.lit("+"))).otherwise(F.col("_cell")).alias("_prefix"),
         )
-    out = parts[0] if parts else left.select(*columns, F.lit("").alias("shard"), F.lit(0).cast("bigint").alias("shard_bytes"))
+    out = parts[0] if parts else left.select("_row", F.lit("").alias("shard"), F.lit(0).cast("bigint").alias("shard_bytes"))
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return out.select("_row.*", "shard", "shard_bytes")
+
+
+def write_shards(rows: DataFrame, key_col: str, bytes_col: str, limit: int, path: str | None = None) -> DataFrame:
+    """Writes the rows with one folder (``shard=...``) and one file for each shard, and returns them as read back.
+
+    Shards are those of :func:`assign_shards`, with all columns of ``rows``.
+    ``path`` must not exist yet; without one, a fresh folder under the shared
+    folder is taken.
+    """
+    out = assign_shards(rows, key_col, bytes_col, limit)
+    path = path or run_dir(rows.sparkSession, "shards")
+    out.repartition("shard").write.partitionBy("shard").parquet(path)
+    written = rows.sparkSession.read.schema(out.schema).parquet(path)
+    # A single shard for everything has an empty name, which a folder's name can only give as null.
+    return written.withColumn("shard", F.coalesce("shard", F.lit(""))).select(out.columns)
