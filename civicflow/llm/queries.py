@@ -13,7 +13,7 @@ from civicflow.llm.lm_scores import score_likeness
 from civicflow.llm.ngram_join import near_copies
 from civicflow.llm.packing import pack_documents
 from civicflow.llm.quality import fit_quality, held_out, score_quality
-from civicflow.llm.sharding import assign_shards
+from civicflow.llm.sharding import write_shards
 from civicflow.llm.simhash import fingerprint_groups
 from civicflow.llm.source_terms import source_divergence
 from civicflow.llm.token_counts import count_tokens
@@ -48,9 +48,9 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document, with at most 32 MiB of text in each."""
-    docs = _table(spark, root, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
-    return assign_shards(docs, "doc_id", "n_bytes", SHARD_BYTES)
+    """All documents, written to shards with at most 32 MiB of text in each."""
+    docs = _table(spark, root, "documents").withColumn("n_bytes", F.octet_length("text"))
+    return write_shards(docs, "doc_id", "n_bytes", SHARD_BYTES)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

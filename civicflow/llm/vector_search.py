@@ -1,10 +1,10 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-Every component falls into a cell of a few neighbouring values. From the cells
-alone follows the highest score that a vector can have with a query. The exact
-vectors are read in the order of these bounds, and no further than a vector
-could still be among the best. Vectors and queries meet in blocks of bounded
-size.
+Every component is reduced to a cell of one byte. From the cells alone follow
+the lowest and the highest score that a vector can have with a query, and only
+vectors that could be among the best remain. Exact vectors are read for these
+alone, those with the highest bounds first: once ``k`` exact scores are known,
+only vectors whose bound reaches the last of them are read as well.
 """
 
 from __future__ import annotations
@@ -19,50 +19,50 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.storage import stored
 
-# Neighbouring component values in one cell.
-CELL_WIDTH = 4
-VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 512
-# Exact vectors that a query reads before it looks again whether it is done.
-READ_AT_ONCE = 32
+# Vectors travel as cells, a byte for each component, once for each block of queries.
+VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 8192
+# Queries that a task compares with a block of vectors at a time.
+QUERIES_AT_ONCE = 256
+# Sums of whole numbers are exact in floating point up to 2**53. Beyond, bounds are widened by more than their rounding.
+EXACT, ROUNDING = 2.0**52, 1e-12
 
 
-def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of each query's ``k`` best vectors, of more if the last score is shared.
+def score_bounds(queries: np.ndarray, low: np.ndarray, width: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest score of each query with each vector whose components lie in ``cells``.
 
-    ``own`` has the position of the query among the vectors, or -1. Returns
-    the query numbers with the positions as columns of one array, and the
-    scores. The vectors' order decides nothing here.
+    Cell ``c`` of a vector holds the whole numbers from ``low + c * width`` on, ``width`` of them.
     """
-    # Sums of products stay exact in floating point up to 2**53; beyond that, integers do the work.
-    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    kind = np.float64 if largest < 2**52 else np.int64
-    exact, asked = vectors.astype(kind), queries.astype(kind)
-    cells = np.floor_divide(vectors, CELL_WIDTH).astype(kind)
-    most = CELL_WIDTH * (asked @ cells.T) + (CELL_WIDTH - 1) * np.maximum(asked, 0).sum(1)[:, None]
-    rows, scores = [], []
-    for q, bounds in enumerate(most):
-        if own[q] >= 0:
-            bounds[own[q]] = np.iinfo(np.int64).min if kind is np.int64 else -np.inf
-        order = np.argsort(-bounds, kind="stable")[: len(bounds) - (own[q] >= 0)]
-        read, found, kth = 0, np.empty(0, kind), None
-        while read < len(order) and (kth is None or bounds[order[read]] >= kth):
-            found = np.concatenate([found, exact[order[read : read + READ_AT_ONCE]] @ asked[q]])
-            read += READ_AT_ONCE
-            if len(found) >= k:
-                kth = np.partition(found, len(found) - k)[len(found) - k]
-        kept = np.arange(len(found)) if kth is None else np.flatnonzero(found >= kth)
-        rows.append(np.stack([np.full(len(kept), q), order[kept]], 1))
-        scores.append(found[kept])
-    return np.concatenate(rows), np.concatenate(scores).astype(np.int64)
-
-
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
+    asked = queries.astype(np.float64)
+    middle = asked.sum(1)[:, None] * low + (asked @ cells.T.astype(np.float64)) * width
+    largest = np.abs(asked).sum(1)[:, None] * (np.abs(low) + 256 * width)
+    reach = np.where(largest < EXACT, 0, largest * ROUNDING)
+    least = middle + np.minimum(asked, 0).sum(1)[:, None] * (width - 1) - reach
+    most = middle + np.maximum(asked, 0).sum(1)[:, None] * (width - 1) + reach
+    return least, most
+
+
+def candidates(least: np.ndarray, most: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) positions that can be among a query's ``k`` best, equal scores going to the first vectors.
+
+    A vector is out if ``k`` others score more for certain, or as much and come before it. So crowds of equal
+    scores leave ``k`` vectors. One without bounds (-inf) takes no part.
+    """
+    count = least.shape[1]
+    if count <= k:
+        return np.nonzero(most > -np.inf)
+    kth = np.partition(least, count - k, axis=1)[:, count - k, None]
+    level = least == kth
+    missing = k - (least > kth).sum(1)
+    last = (np.cumsum(level, 1) == missing[:, None]).argmax(1)
+    kept = (most > kth) | (most == kth) & (np.arange(count) <= last[:, None])
+    return np.nonzero(kept & (most > -np.inf))
+
+
+def _blocks(vectors: DataFrame, size: int, name: str, *columns: str) -> DataFrame:
     """Vectors of one dimension in blocks of about ``size``."""
     n = max(1, math.ceil(vectors.count() / size))
     number = F.pmod(F.xxhash64("_row"), F.lit(n))
-    packed = vectors.groupBy(F.size("_vector").alias("_size"), number.alias(f"_{name}")).agg(
-        F.collect_list(F.struct("_row", "_id", "_vector")).alias(name)
-    )
+    packed = vectors.groupBy("_size", number.alias(f"_{name}")).agg(F.collect_list(F.struct(*columns)).alias(name))
     return stored(packed, f"search-{name}")
 
 
@@ -76,51 +76,73 @@ def top_k_vectors(
     are not. Vectors that are null, empty or hold null or non-finite components
     take no part, and vectors of different dimension never meet. Returns
     ``query_id``, ``rank`` from 1, ``id_col`` and ``score``: fewer than ``k``
-    rows for a query only if there are no more vectors.
+    rows for a query only if there are no more vectors. Scores beyond 64 bits
+    raise an error.
     """
     steps = F.transform(vector_col, lambda x: F.floor(x.cast("double") * 256))
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = vectors.where(finite & (F.size(vector_col) > 0)).select(
         F.monotonically_increasing_id().alias("_row"),
         F.col(id_col).cast("bigint").alias("_id"),
+        F.size(vector_col).alias("_size"),
         steps.alias("_vector"),
         F.coalesce(is_query, F.lit(False)).alias("_asks"),
     )
     rows = stored(rows, "search-vectors")
-    data = _blocks(rows, VECTORS_PER_BLOCK, "data")
-    asked = _blocks(rows.where("_asks"), QUERIES_PER_BLOCK, "asked")
-    # Each block of vectors goes to each block of queries, by number.
+    low, high = (f("_vector").cast("double") for f in (F.array_min, F.array_max))
+    last_id = F.lit(int(np.iinfo(np.int64).max))
+    scale = {"_order": F.coalesce("_id", last_id), "_low": low, "_width": F.ceil((high - low + 1) / 256).cast("double")}
+    in_cells = rows.withColumns(scale).withColumn(
+        "_cells", F.transform("_vector", lambda v: (F.floor((v - F.col("_low")) / F.col("_width")) - 128).cast("tinyint"))
+    )
+    data = _blocks(in_cells, VECTORS_PER_BLOCK, "data", "_order", "_row", "_low", "_width", "_cells")
+    asked = _blocks(rows.where("_asks"), QUERIES_PER_BLOCK, "asked", "_row", "_vector")
+    # Each block of cells goes to each block of queries, by number.
     turns = asked.select("_size", "_asked")
     pairs = data.join(turns, "_size").repartition("_data", "_asked").join(asked, ["_size", "_asked"])
 
-    def columns(batch: pa.RecordBatch, name: str, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        block = batch.column(batch.schema.get_field_index(name))[i].values
-        row, key, parts = block.flatten()
-        key = key.fill_null(np.iinfo(np.int64).max)
-        return np.asarray(row), np.asarray(key), np.asarray(parts.flatten()).reshape(len(row), -1)
+    def columns(batch: pa.RecordBatch, name: str, i: int) -> list[np.ndarray]:
+        *parts, vectors = batch.column(batch.schema.get_field_index(name))[i].values.flatten()
+        return [*map(np.asarray, parts), np.asarray(vectors.flatten()).reshape(len(vectors), -1)]
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row, key, block = columns(batch, "data", i)
-                q_row, q_key, queries = columns(batch, "asked", i)
-                order = np.argsort(row)
-                at = order[np.minimum(np.searchsorted(row, q_row, sorter=order), len(row) - 1)]
-                hits, scores = best_in_block(queries, block, np.where(row[at] == q_row, at, -1), k)
-                # Of equal scores the smaller ids come first; k of each query are enough.
-                by = np.lexsort([key[hits[:, 1]], -scores, hits[:, 0]])
-                hits, scores = hits[by], scores[by]
-                first = np.searchsorted(hits[:, 0], hits[:, 0])
-                kept = np.arange(len(hits)) - first < k
-                hits, scores = hits[kept], scores[kept]
-                out = [q_row[hits[:, 0]], q_key[hits[:, 0]], key[hits[:, 1]], scores]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], ["_row", "query_id", "_id", "score"])
-
-    best = pairs.select("data", "asked").mapInArrow(searched, "_row bigint, query_id bigint, _id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("_row").orderBy(F.desc("score"), "_id"))
-    no_id = F.lit(int(np.iinfo(np.int64).max))
-    return (
-        best.withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.nullif(F.col("_id"), no_id).alias(id_col), "score")
-    )
+                order, row, low, width, cells = columns(batch, "data", i)
+                by = np.lexsort([row, order])
+                order, row, low, width, cells = order[by], row[by], low[by], width[by], cells[by].astype(np.int16) + 128
+                all_queries, queries = columns(batch, "asked", i)
+                for start in range(0, len(queries), QUERIES_AT_ONCE):
+                    query = all_queries[start : start + QUERIES_AT_ONCE]
+                    least, most = score_bounds(queries[start : start + QUERIES_AT_ONCE], low, width, cells)
+                    own = query[:, None] == row
+                    least[own] = most[own] = -np.inf
+                    q, v = candidates(least, most, k)
+                    out = [query[q], order[v], row[v], least[q, v], most[q, v]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], ["_query", "_order", "_row", "_least", "_most"])
+
+    found = "_query bigint, _order bigint, _row bigint, _least double, _most double"
+    near = pairs.select("data", "asked").mapInArrow(compared, found)
+    # What the blocks leave over is compared once more, now among all vectors.
+    of_query = Window.partitionBy("_query")
+    place = F.struct(-F.col("_least"), "_order", "_row")
+    sure = near.withColumn("_nth", F.row_number().over(of_query.orderBy(place)))
+    kth = F.max(F.when(F.col("_nth") <= k, place)).over(of_query)
+    left = sure.withColumn("_kth", kth).where(F.struct(-F.col("_most"), "_order", "_row") <= F.col("_kth"))
+    turn = F.row_number().over(of_query.orderBy(F.desc("_most"), "_order", "_row"))
+    left = stored(left.select("_query", "_row", "_most", turn.alias("_turn")), "search-candidates")
+
+    queries = rows.where("_asks").select(F.col("_row").alias("_query"), F.col("_id").alias("query_id"), F.col("_vector").alias("_asked"))
+    products = F.zip_with("_asked", "_vector", lambda a, b: a * b)
+    score = F.aggregate(products, F.lit(0).cast("bigint"), lambda total, x: total + x)
+
+    def read(chosen: DataFrame) -> DataFrame:
+        exact = chosen.join(rows.select("_row", "_id", "_vector"), "_row").join(queries, "_query")
+        return exact.select("_query", "query_id", "_id", score.alias("score"))
+
+    first = stored(read(left.where(F.col("_turn") <= k)), "search-first")
+    worst = first.groupBy("_query").agg(F.min("score").alias("_worst"))
+    more = left.where(F.col("_turn") > k).join(worst, "_query").where(F.col("_most") >= F.col("_worst"))
+    best = first.unionByName(read(more.select("_query", "_row")))
+    rank = F.row_number().over(Window.partitionBy("_query").orderBy(F.desc("score"), F.asc_nulls_last("_id")))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("_id").alias(id_col), "score")

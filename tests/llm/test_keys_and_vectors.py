@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from civicflow.llm import url_filter
-from civicflow.llm.sharding import assign_shards
+from civicflow.llm import url_filter, vector_search
+from civicflow.llm.sharding import assign_shards, write_shards
 from civicflow.llm.url_filter import DigestArray, Rule, judge_urls
 from civicflow.llm.vector_search import top_k_vectors
 
@@ -16,9 +18,10 @@ from civicflow.llm.vector_search import top_k_vectors
 def test_shards_fit_and_form_a_directory(spark):
     # A third of the rows share a key, one row is larger than a shard, some have no size.
     rows = spark.range(3000).selectExpr(
-        "if(id % 3 = 0, 7, id) AS k", "CASE WHEN id = 11 THEN 5000 WHEN id % 50 = 1 THEN NULL ELSE 10 END AS b", "id AS shard"
+        "if(id % 3 = 0, 7, id) AS k", "CASE WHEN id = 11 THEN 5000 WHEN id % 50 = 1 THEN NULL ELSE 10 END AS b", "id AS shard", "id AS _size"
     )
     out = assign_shards(rows, "k", "b", 1000).toPandas()
+    assert sorted(out._size) == list(range(3000))
     shards = out.groupby("shard").agg(total=("b", "sum"), n=("b", "size"), said=("shard_bytes", "first"))
     assert len(out) == 3000 and (shards.total == shards.said).all()
     assert ((shards.total <= 1000) | (shards.n == 1)).all()
@@ -29,6 +32,20 @@ def test_shards_fit_and_form_a_directory(spark):
     assert assign_shards(rows.limit(0), "k", "b", 1000).count() == 0
 
 
+@pytest.mark.parametrize("limit", [60, 10**6])
+def test_written_shards_hold_the_rows(spark, scratch_dir, limit):
+    """Every shard is one folder with one file; one shard for all has no name."""
+    docs = spark.range(40).selectExpr("nullif(id, 9) AS k", "if(id % 7 = 0, NULL, repeat('é', 3)) AS text")
+    docs = docs.withColumn("b", F.octet_length("text"))
+    out = write_shards(docs, "k", "b", limit, f"{scratch_dir}/out").toPandas()
+    assert sorted(map(str, out[["k", "text"]].values.tolist())) == sorted(map(str, docs.toPandas()[["k", "text"]].values.tolist()))
+    sizes = out.groupby("shard").agg(total=("b", "sum"), said=("shard_bytes", "first"))
+    assert (sizes.total == sizes.said).all() and (sizes.total <= limit).all() and (len(sizes) == 1) == (limit > 60)
+    files = [list(folder.glob("*.parquet")) for folder in Path(f"{scratch_dir}/out").glob("shard=*")]
+    assert len(files) == len(sizes) and all(len(f) == 1 for f in files)
+    assert write_shards(docs.limit(0), "k", "b", limit).count() == 0
+
+
 def test_shards_run_without_python(spark):
     plan = assign_shards(spark.range(10).withColumn("b", F.lit(1)), "id", "b", 5)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
@@ -90,9 +107,13 @@ def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     assert array.contains([*known, "other.com/", ""]).tolist() == [True] * 20 + [False] * 2
 
 
-def test_vector_search_equals_all_pairs(spark):
+@pytest.mark.parametrize("spread", [0.2, 40.0])
+def test_vector_search_equals_all_pairs(spark, monkeypatch, spread):
+    """Blocks are small here, so that many meet; with the wider spread, a cell holds many values."""
+    monkeypatch.setattr(vector_search, "VECTORS_PER_BLOCK", 60)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 3)
     rng = np.random.default_rng(3)
-    vectors = [rng.normal(0, 0.2, 6).round(1).tolist() for _ in range(300)]
+    vectors = [rng.normal(0, spread, 6).round(1).tolist() for _ in range(300)]
     rows = [(int(i % 280), v) for i, v in enumerate(vectors)]
     rows += [(500, None), (550, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (600, [float("nan")] * 6), (650, [1.0, 2.0]), (None, vectors[0]), (700, [])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
@@ -104,3 +125,16 @@ def test_vector_search_equals_all_pairs(spark):
             scores = sorted((-int(v @ vector), j is None, j or 0) for p, (j, v) in enumerate(known) if p != q)
             want += [(i, rank + 1, None if none else j, -s) for rank, (s, none, j) in enumerate(scores[:5])]
     assert sorted(got, key=str) == sorted(want, key=str)
+    assert top_k_vectors(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_crowds_of_equal_vectors_are_searched_whole(spark):
+    """A third of the vectors are the same, and a query of zeros scores all alike; ties leave no more than k candidates."""
+    level = np.zeros((2, 1000))
+    assert [len(x) for x in vector_search.candidates(level, level, 5)] == [10, 10]
+    rows = spark.range(600).selectExpr("id AS vec_id", "if(id % 3 = 0, array(1.0, 0.5), array(id / 1000, 0.1)) AS embedding")
+    got = top_k_vectors(rows, F.col("vec_id") % 300 == 0).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
+    zeros = rows.withColumn("embedding", F.array(F.lit(0.0), F.lit(0.0)))
+    got = top_k_vectors(zeros, F.col("vec_id") == 3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(0, 0), (1, 0), (2, 0), (4, 0), (5, 0)]
