@@ -36,15 +36,11 @@ def assign_shards(rows: DataFrame, key_col: str, bytes_col: str, limit: int) ->
     ``shard_bytes`` replaced.
     """
     # The row travels as one value, whatever its columns are called.
-    left = stored(
-        rows.select(
-            F.struct(*rows.drop("shard", "shard_bytes").columns).alias("_row"),
-            F.coalesce(F.col(bytes_col), F.lit(0)).cast("bigint").alias("_size"),
-            F.xxhash64(F.col(key_col)).alias("_address"),
-            F.xxhash64(F.col(key_col), F.monotonically_increasing_id()).alias("_other"),
-            F.lit("").alias("_prefix"),
-        ),
-        "shard-rows",
+    left = rows.select(
+        F.struct(*rows.drop("shard", "shard_bytes").columns).alias("_row"),
+        F.coalesce(F.col(bytes_col), F.lit(0)).cast("bigint").alias("_size"),
+        F.xxhash64(F.col(key_col)).alias("_address"),
+        F.lit("").alias("_prefix"),
     )
     parts: list[DataFrame] = []
     while (biggest := left.groupBy("_prefix").agg(F.sum("_size").alias("n")).agg(F.max("n")).first()[0]) is not None:
@@ -66,25 +62,32 @@ def assign_shards(rows: DataFrame, key_col: str, bytes_col: str, limit: int) ->
         )
         sizes = prefixes.groupBy("shard").agg(F.sum("_size").alias("shard_bytes"), F.sum("_rows").alias("_all"))
         fitting = sizes.where((F.col("shard_bytes") <= limit) | (F.col("_all") == 1)).drop("_all")
-        directory = (
+        directory = stored(
             prefixes.join(fitting, "shard", "left")
             .groupBy("_cell")
             .agg(
                 F.min(F.when(F.col("shard_bytes").isNotNull(), F.struct("_depth", "shard", "shard_bytes"))).alias("_to"),
                 F.max("_one_key").alias("_one_key"),
             )
-            .select("_cell", "_to.shard", "_to.shard_bytes", "_one_key")
+            .select("_cell", "_to.shard", "_to.shard_bytes", "_one_key"),
+            "shard-directory",
         )
-        found = stored(rows_in.join(directory, "_cell"), "shard-found")
+        found = rows_in.join(directory, "_cell")
         parts.append(found.where(F.col("shard").isNotNull()).select("_row", "shard", "shard_bytes"))
-        # Entries still too large go on with the next bits, those of a single key with its rows' own hash.
+        if directory.where("shard IS NULL").isEmpty():
+            break
+        # Entries still too large go on with the next bits, those of a single key with a hash for each row.
+        # Only their rows are written in between, which also fixes these hashes.
         again = F.col("_one_key") & ~F.contains("_cell", F.lit("+"))
-        left = found.where(F.col("shard").isNull()).select(
-            "_row",
-            "_size",
-            F.when(F.col("_one_key"), F.col("_other")).otherwise(F.shiftleft("_address", depth)).alias("_address"),
-            F.when(F.col("_one_key"), F.xxhash64("_other")).otherwise(F.col("_other")).alias("_other"),
-            F.when(again, F.concat("_cell", F.lit("+"))).otherwise(F.col("_cell")).alias("_prefix"),
+        of_row = F.xxhash64("_address", F.monotonically_increasing_id())
+        left = stored(
+            found.where(F.col("shard").isNull()).select(
+                "_row",
+                "_size",
+                F.when(F.col("_one_key"), of_row).otherwise(F.shiftleft("_address", depth)).alias("_address"),
+                F.when(again, F.concat("_cell", F.lit("+"))).otherwise(F.col("_cell")).alias("_prefix"),
+            ),
+            "shard-left",
         )
     out = parts[0] if parts else left.select("_row", F.lit("").alias("shard"), F.lit(0).cast("bigint").alias("shard_bytes"))
     for part in parts[1:]:
