@@ -1,6 +1,7 @@
 """Passages of training documents that copy benchmark items, edited copies included.
 
-Runs of four words that occur in an item are its seeds. One pass over the
+Runs of words that occur in an item are its seeds: four words, or fewer in short
+items, where edits leave no longer run. One pass over the
 documents finds the seeds with the words around them and aligns each such
 passage with the item word by word (Smith-Waterman), which scores copies with
 replaced, added or missing words. One seed is enough. Common phrases stay cheap:
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from civicflow.llm.text import ngrams, slices, word_hashes
 
 SEED_WORDS = 4
+# Items below so many words have seeds of one word less, or of two less.
+SHORT, VERY_SHORT = 32, 14
 # Of an alignment's score: a word alike; a word replaced, added or missing.
 ALIKE, UNLIKE = 2, -1
 # Items are compared in blocks of about this many words, each with a pass of its own; most benchmarks are one block.
@@ -36,13 +39,13 @@ class Seeds:
         self.items = items
         found = []
         for number, words in enumerate(items):
-            n = min(SEED_WORDS, len(words))
+            n = min(SEED_WORDS - (len(words) < SHORT) - (len(words) < VERY_SHORT), len(words))
             for at, seed in enumerate(ngrams(words, n) if n else ()):
                 found.append((seed, n, number, at))
         self.lengths = sorted({n for _, n, _, _ in found})
         found.sort()
         self.keys = np.array([f[0] for f in found], np.uint64)
-        self._size = np.array([f[1] for f in found], np.int64)
+        self.size = np.array([f[1] for f in found], np.int64)
         self.item, self.at = (np.array([f[k] for f in found], np.int64) for k in (2, 3))
         self._maybe = np.zeros(65536, bool)
         self._maybe[self.keys >> np.uint64(48)] = True
@@ -56,7 +59,7 @@ class Seeds:
             first = np.searchsorted(self.keys, grams[maybe])
             count = np.searchsorted(self.keys, grams[maybe], side="right") - first
             entry = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            right = self._size[entry] == n
+            right = self.size[entry] == n
             places.append(np.repeat(maybe, count)[right])
             entries.append(entry[right])
         return np.concatenate(places or [np.empty(0, int)]), np.concatenate(entries or [np.empty(0, int)])
@@ -83,7 +86,7 @@ def _passages(seeds: Seeds, words: np.ndarray, starts: np.ndarray) -> Iterator[t
     place, entry = seeds.find(words)
     text = np.searchsorted(starts, place, side="right") - 1
     item = seeds.item[entry]
-    inside = place + np.minimum(SEED_WORDS, np.array([len(seeds.items[i]) for i in item], int)) <= starts[text + 1]
+    inside = place + seeds.size[entry] <= starts[text + 1]
     order = np.lexsort([place, item, text])
     order = order[inside[order]]
     place, entry, text, item = place[order], entry[order], text[order], item[order]

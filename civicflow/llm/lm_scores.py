@@ -2,15 +2,17 @@
 
 Both are word trigram models with the same smoothing over one vocabulary, all
 words of the documents. The background model counts every document, the target
-model those of a chosen kind, and neither counts the document that it scores:
-otherwise it would know the very sequences it is asked about. The mean loss
-under the target model less that under the background model is the score; texts
-like the target have low ones.
+model those of a chosen kind, and neither counts the document that it scores or
+its copies: otherwise it would know the very sequences it is asked about, and a
+copy elsewhere would decide the score. The mean loss under the target model less
+that under the background model is the score; texts like the target have low
+ones. A third loss does count the copies, so it shows what the corpus repeats.
 
 The counts grow with the corpus, so no task holds all of them. Documents are
 dealt into blocks. Each block sends its distinct n-grams, one share of the hash
 range to each merging task, and gets their totals back. So an n-gram travels
-once for each block that has it, however common it is.
+once for each block that has it, however common it is. A document's whole text travels like an
+n-gram, and its totals are the numbers of copies to leave out.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.text import ngrams, word_hashes
+from civicflow.llm.text import STEP, mix, ngrams, word_hashes
 
 # Weight of the next shorter context, in occurrences.
 BACKOFF = 4.0
@@ -35,12 +37,12 @@ BOUNDARY = np.uint64(0)
 
 
 class Block(NamedTuple):
-    """A block's documents and their n-grams: those of one word first, then of two, then of three."""
+    """A block's documents and their n-grams: those of one word first, then of two, then of three, then whole texts."""
 
     ids: pa.Array
     chosen: np.ndarray
     n_tokens: np.ndarray  # of each document: its words and its end, or none
-    keys: np.ndarray  # the distinct n-grams in order; the last two bits are the number of words
+    keys: np.ndarray  # the distinct n-grams in order; the last two bits are the number of words, 0 for a whole text
     key: np.ndarray  # of each n-gram, its place in keys
     doc: np.ndarray  # of each n-gram
 
@@ -65,6 +67,11 @@ def read_block(rows: pa.Table) -> Block:
         last = np.flatnonzero(place >= (1 if n == 2 else 2))
         keys.append(ngrams(sequence, n)[last - (n - 1)] >> np.uint64(64 - KEY_BITS) & ~np.uint64(3) | np.uint64(n))
         docs_of.append(of[last])
+    # The same words in another order are another text, so each word is mixed with its place.
+    placed = mix(sequence + place.astype(np.uint64) * STEP)
+    whole = np.add.reduceat(placed, np.cumsum(spans) - spans) if len(doc) else placed
+    keys.append(mix(whole) >> np.uint64(64 - KEY_BITS) & ~np.uint64(3))
+    docs_of.append(doc)
     distinct, key = np.unique(np.concatenate(keys), return_inverse=True)
     return Block(ids, chosen, sizes + (sizes > 0), distinct, key, np.concatenate(docs_of))
 
@@ -103,8 +110,10 @@ def score_likeness(
     """Scores every document by cross-entropy difference; ``target`` has the ids of the target documents.
 
     Returns ``id_col``, ``n_tokens`` (words and the end of the text),
-    ``target_loss``, ``background_loss`` (mean nats per token) and
-    ``difference``, for every row of ``docs``. A text without words, null or
+    ``target_loss``, ``background_loss`` (mean nats per token), their
+    ``difference`` and ``corpus_loss`` for every row of ``docs``. Rows with the
+    same words are copies: only ``corpus_loss`` counts them, leaving out no more
+    than the row itself. A text without words, null or
     empty, has no tokens and null losses. Repeated ids in ``target`` count
     once. Without other targets the target model finds all words equally
     likely.
@@ -116,7 +125,9 @@ def score_likeness(
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(False).alias("is_target"))
     named = target.select(F.col(id_col).cast(kind).alias("id"), F.lit(None).cast("string"), F.lit(True))
-    rows = texts.union(named.where("id IS NOT NULL")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    # Rows without an id are dealt by their text: no target names them, and together they may be many.
+    dealt = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    rows = texts.union(named.where("id IS NOT NULL")).withColumn("block", F.pmod(dealt, F.lit(blocks)))
 
     def counted(table: pa.Table) -> pa.Table:
         block = read_block(table)
@@ -143,28 +154,34 @@ def score_likeness(
 
     def scored(table: pa.Table, totals: pa.Table) -> pa.Table:
         block, totals = read_block(table), totals.sort_by("share")
-        _, which, times = np.unique(block.doc * len(block.keys) + block.key, return_inverse=True, return_counts=True)
-        own, means = times[which], []
         used = block.n_tokens > 0
+        gram, text = np.split(block.key, [len(block.key) - used.sum()])
+        doc = block.doc[: len(gram)]
+        _, which, times = np.unique(doc * len(block.keys) + gram, return_inverse=True, return_counts=True)
+        own, means = times[which], []
         starts = np.cumsum(block.n_tokens[used]) - block.n_tokens[used]
-        for column, tokens, counts_it in (("n_target", "target_tokens", block.chosen), ("n", "tokens", np.ones(len(used), bool))):
+        vocabulary = pc.sum(totals.column("words")).as_py()
+        for column, tokens, with_copies in (("n_target", "target_tokens", False), ("n", "tokens", False), ("n", "tokens", True)):
             known = np.concatenate([unpacked(n) for n in totals.column(column).to_pylist()]).astype(np.int64)
-            counts = known[block.key] - own * counts_it[block.doc]
-            others = (pc.sum(totals.column(tokens)).as_py() or 0) - block.n_tokens * counts_it
+            left_out = np.zeros(len(used), np.int64)
+            left_out[used] = 1 if with_copies else known[text]
+            # Two texts that share a key would be left out twice; no count falls below zero.
+            counts = np.maximum(known[gram] - own * left_out[doc], 0)
+            others = np.maximum((pc.sum(totals.column(tokens)).as_py() or 0) - block.n_tokens * left_out, 0)
             mean = np.zeros(len(used))
             if used.any():
-                each = losses(block, counts, others, pc.sum(totals.column("words")).as_py())
-                mean[used] = np.add.reduceat(each, starts) / block.n_tokens[used]
+                mean[used] = np.add.reduceat(losses(block, counts, others, vocabulary), starts) / block.n_tokens[used]
             means.append(mean)
-        columns = [pa.array(values, mask=~used) for values in (*means, means[0] - means[1])]
-        return pa.table([block.ids, pa.array(block.n_tokens), *columns], names)
+        target_loss, background_loss, corpus_loss = means
+        columns = [target_loss, background_loss, target_loss - background_loss, corpus_loss]
+        return pa.table([block.ids, pa.array(block.n_tokens), *(pa.array(c, mask=~used) for c in columns)], names)
 
-    names = ["id", "n_tokens", "target_loss", "background_loss", "difference"]
+    names = ["id", "n_tokens", "target_loss", "background_loss", "difference", "corpus_loss"]
     shares = rows.groupBy("block").applyInArrow(counted, "share bigint, block bigint, steps binary, n binary, n_target binary")
     totals = shares.groupBy("share").applyInArrow(
         merged, "share bigint, block bigint, n binary, n_target binary, tokens bigint, target_tokens bigint, words bigint"
     )
     out = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        scored, f"id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double"
+        scored, f"id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double, corpus_loss double"
     )
     return out.withColumnRenamed("id", id_col)

@@ -21,7 +21,7 @@ SLICE_CHARS = 3_000_000
 _PUNCTUATION = re.compile(r"[\W_]+")
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(texts: pa.Array, limit: int = SLICE_CHARS):
@@ -79,5 +79,5 @@ def ngrams(words: np.ndarray, n: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     out = words[: len(words) - n + 1].copy()
     for k in range(1, n):
-        out = mix(out + _STEP) ^ words[k : len(words) - n + 1 + k]
+        out = mix(out + STEP) ^ words[k : len(words) - n + 1 + k]
     return mix(out)

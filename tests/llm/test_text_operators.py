@@ -168,6 +168,18 @@ def test_benchmark_copies_with_one_seed_in_many_documents(spark):
     assert sorted((r.doc_id, r.item_id, r.score) for r in rows) == [(i, 1, 0.7) if i < 15 else (i, 2, 1.0) for i in range(30)]
 
 
+@pytest.mark.parametrize("length", [12, 20, 40])
+def test_edited_copies_of_short_and_long_items(spark, length):
+    rng = np.random.default_rng(length)
+    items = [[f"w{rng.integers(5000)}" for _ in range(length)] for _ in range(400)]
+    # Made-up edits: a quarter of each item's words replaced.
+    edited = [[w if keep else "changed" for w, keep in zip(item, rng.permutation(length) >= length // 4)] for item in items]
+    docs = spark.createDataFrame([(i, f"before it {' '.join(e)} after it") for i, e in enumerate(edited)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_copies(docs, benchmark).collect()}
+    assert len(found & {(i, i) for i in range(400)}) >= 396 and all(d == i for d, i in found)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div id="top-menu"><a href=x>Home</a></div>
 <div class="cookie-notice">We use cookies to make this site work well for you.</div>%s
 <div class="sidebar">Popular posts</div><section id="comments"><article class="comment">A long reader comment.</article></section>
@@ -224,11 +236,11 @@ def test_quality_of_odd_rows(spark):
 @pytest.mark.parametrize("block_bytes", [8_000_000, 10])
 def test_word_losses_equal_a_direct_computation(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(lm_scores, "BLOCK_BYTES", block_bytes)
-    texts = {1: "a b a b c", 2: "a b c !!! é", 3: None, 4: " ", 5: "b a b c", 6: "c b a", 7: "A b, a b"}
+    texts = {1: "a b a b c", 2: "a b c !!! é", 3: None, 4: " ", 5: "b a b c", 6: "c b a", 7: "A b, a b", 8: "B a, b c", 9: "c b a"}
     docs = spark.createDataFrame([*texts.items(), (None, "b c")], "doc_id long, text string")
     target = spark.createDataFrame([(1,), (1,), (5,), (None,), (99,)], "doc_id long")
     rows = {r.doc_id: r for r in lm_scores.score_likeness(docs, target).collect()}
-    assert len(rows) == 8 and rows[3].difference is None and rows[4].n_tokens == 0 and rows[2].n_tokens == 6
+    assert len(rows) == 10 and rows[3].difference is None and rows[4].n_tokens == 0 and rows[2].n_tokens == 6
     # Word sequences of the target cost its model less than the same words in another order.
     assert rows[7].target_loss < rows[6].target_loss
     words = {i: ["<", "<", *t.lower().replace(",", "").split(), ">"] for i, t in [*texts.items(), (None, "b c")] if t and t.strip()}
@@ -247,8 +259,11 @@ def test_word_losses_equal_a_direct_computation(spark, monkeypatch, block_bytes)
         return total / (len(text) - 2)
 
     for i, text in words.items():
-        assert rows[i].background_loss == pytest.approx(loss([t for j, t in words.items() if j != i], text))
-        assert rows[i].target_loss == pytest.approx(loss([words[j] for j in (1, 5) if j != i], text))
+        # Copies of a text are left out with it, but the corpus loss counts them.
+        assert rows[i].background_loss == pytest.approx(loss([t for t in words.values() if t != text], text))
+        assert rows[i].target_loss == pytest.approx(loss([words[j] for j in (1, 5) if words[j] != text], text))
+        assert rows[i].difference == pytest.approx(rows[i].target_loss - rows[i].background_loss)
+        assert rows[i].corpus_loss == pytest.approx(loss([t for j, t in words.items() if j != i], text))
     assert lm_scores.score_likeness(docs.limit(0), target).count() == 0
 
 
