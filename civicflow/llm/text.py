@@ -54,9 +54,8 @@ def word_hashes(texts: pa.Array, keep_marks: bool = False) -> tuple[np.ndarray,
     With ``keep_marks`` a run of nothing but punctuation is a word as well.
     """
     codes, starts, distinct = numbered_runs(texts)
-    plain = [_PUNCTUATION.sub("", run.lower()) for run in distinct.to_pylist()]
-    if keep_marks:
-        plain = [word or run for word, run in zip(plain, distinct.to_pylist())]
+    runs = [run.lower() for run in distinct.to_pylist()]
+    plain = [run if run.isalnum() else _PUNCTUATION.sub("", run) or (run if keep_marks else "") for run in runs]
     is_word = np.fromiter((bool(w) for w in plain), bool, len(plain))
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in plain), np.uint64, len(plain))
     if is_word.all():
