@@ -129,6 +129,26 @@ def test_groups_of_odd_documents(spark):
     assert fingerprint_groups(docs.limit(0)).collect() == []
 
 
+def test_groups_take_in_every_linked_document(spark):
+    """Made-up texts with a word changed; the smallest id falls on either end of the fingerprints."""
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in rng.integers(0, 400, 400)]
+    texts = [" ".join(base)]
+    for at in range(5, 400, 10):
+        texts.append(" ".join([*base[:at], "other", *base[at + 1 :]]))
+    prints = [plain_fingerprint(t) for t in texts]
+    alike = components(sorted(set(prints)), lambda a, b: (a ^ b).bit_count() <= 2)
+    assert len(set(alike.values())) < len(set(prints))
+    for ids in (range(len(texts)), np.argsort(np.argsort(prints)), np.argsort(np.argsort(prints)[::-1])):
+        ids = [int(i) for i in ids]
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        least = {}
+        for i, p in zip(ids, prints):
+            least[alike[p]] = min(i, least.get(alike[p], i))
+        got = {r.doc_id: r.component_id for r in fingerprint_groups(docs).collect()}
+        assert got == {i: least[alike[p]] for i, p in zip(ids, prints)}
+
+
 def test_allowances_take_the_cheapest_split():
     assert allocate([[5.0, 9.0, 20.0]] * 3, 0) in ([-1, 0, 1], [-1, 1, 0], [0, -1, 1], [0, 1, -1], [1, -1, 0], [1, 0, -1])
     assert allocate([[1.0, 50.0, 99.0]] * 3, 0) == [0, 0, 0]
