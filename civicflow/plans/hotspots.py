@@ -7,7 +7,11 @@ smooth surface on a grid that ignores neighbourhood borders.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,11 @@ from civicflow.functions.geometry import edges
 from civicflow.operators.rows import cases, incidents
 from civicflow.sources.tables import load_snapshot, load_table
 
+# Pairs of a point and a cell that a task handles at a time; bounds its memory for any radius.
+SHARES_AT_ONCE = 1_000_000
+# Beyond this number of cells from the origin, doubles no longer tell a cell's centre from its edge.
+LAST_CELL = 2.0**51
+
 
 # --- clusters of neighbourhoods ----------------------------------------------------
 
@@ -74,26 +83,37 @@ def spread_points(points: DataFrame, measures: list[str], cell: float, radius: f
     """Spreads each point's ``measures`` over the grid cells (``cell_x``, ``cell_y``) with a centre within ``radius``.
 
     A cell's share falls with its distance d as ``(1 - d^2 / radius^2)^2``, and a
-    point's shares add up to 1. Points at the same place are added up before.
+    point's shares add up to 1. Points at the same place are added up before. A
+    point without finite coordinates reaches no cell.
     """
     reach = math.ceil(radius / cell)
-    steps = F.sequence(F.lit(-reach), F.lit(reach))
-    own_x, own_y = F.floor(F.col("x") / cell), F.floor(F.col("y") / cell)
-
-    def share(dx: Column, dy: Column) -> Column:
-        x, y = (own_x + dx + 0.5) * cell - F.col("x"), (own_y + dy + 0.5) * cell - F.col("y")
-        left = 1 - (x * x + y * y) / radius**2
-        return F.when(left > 0, left * left).otherwise(0.0)
-
-    places = points.groupBy("x", "y").agg(*[F.sum(m).alias(m) for m in measures])
-    cells = F.flatten(F.transform(steps, lambda dx: F.transform(
-        steps, lambda dy: F.struct(dx.alias("dx"), dy.alias("dy"), share(dx, dy).alias("share")))))
-    reached = F.filter(cells, lambda c: c["share"] > 0)
-    total = F.aggregate("cells", F.lit(0.0), lambda sum_, c: sum_ + c["share"])
-    spread = places.withColumn("cells", reached).withColumn("total", total).select(
-        "x", "y", "total", *measures, F.explode("cells").alias("c"))
-    return spread.groupBy((own_x + F.col("c.dx")).alias("cell_x"), (own_y + F.col("c.dy")).alias("cell_y")).agg(
-        *[F.sum(F.col(m) * F.col("c.share") / F.col("total")).alias(m) for m in measures])
+    steps = np.arange(-reach, reach + 1)
+    dx, dy = np.repeat(steps, len(steps)), np.tile(steps, len(steps))
+    at_once = max(1, SHARES_AT_ONCE // len(dx))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.slice(start, at_once).columns])
+                own = np.floor(rows[:2] / cell)
+                on_grid = (np.abs(own) < LAST_CELL).all(axis=0)
+                (x, y, *values), (own_x, own_y) = rows[:, on_grid, None], own[:, on_grid, None]
+                away = ((own_x + dx + 0.5) * cell - x) ** 2 + ((own_y + dy + 0.5) * cell - y) ** 2
+                left = np.maximum(1 - away / radius**2, 0)
+                shares = left * left
+                point, step = np.nonzero(shares)
+                part = shares[point, step] / shares.sum(axis=1)[point]
+                cells = {"cell_x": own_x[point, 0].astype(np.int64) + dx[step], "cell_y": own_y[point, 0].astype(np.int64) + dy[step]}
+                weights = {f"m{i}": value[point, 0] * part for i, value in enumerate(values)}
+                # Points close to each other share most of their cells, so few rows are left to shuffle.
+                sums = pd.DataFrame(cells | weights).groupby(["cell_x", "cell_y"], sort=False, as_index=False).sum()
+                yield pa.RecordBatch.from_pandas(sums, preserve_index=False)
+
+    places = points.groupBy("x", "y").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("double").alias(f"m{i}") for i, m in enumerate(measures)])
+    doubles = places.select(F.col("x").cast("double"), F.col("y").cast("double"), *places.columns[2:]).where("x IS NOT NULL AND y IS NOT NULL")
+    schema = ", ".join(["cell_x bigint, cell_y bigint", *[f"m{i} double" for i in range(len(measures))]])
+    return doubles.mapInArrow(spread, schema).groupBy("cell_x", "cell_y").agg(
+        *[F.sum(f"m{i}").alias(m) for i, m in enumerate(measures)])
 
 
 def event_density_surface(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE, cell: float = 0.002,

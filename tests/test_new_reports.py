@@ -178,6 +178,23 @@ def test_surface_equals_direct_sums(spark):
     assert all(found.get(c, (0, 0)) == pytest.approx(tuple(v), abs=1e-9) for c, v in want.items()) and set(found) <= set(want)
 
 
+def test_surface_adds_up_in_slices_and_leaves_out_points_nowhere(spark, monkeypatch):
+    monkeypatch.setattr(H, "SHARES_AT_ONCE", 500)
+    nowhere = [(None, 1.0, 1), (float("nan"), 1.0, 1), (float("inf"), 1.0, 1), (1e300, 1.0, 1)]
+    table = "x double, y double, a int"
+    assert H.spread_points(spark.createDataFrame(nowhere, table), ["a"], 0.5, 1.0).collect() == []
+    points = [(i % 7 / 3, i % 11 / 5, i % 3) for i in range(300)]
+    found = H.spread_points(spark.createDataFrame(points + nowhere, table), ["a"], 0.5, 1.0).collect()
+    assert len({(r.cell_x, r.cell_y) for r in found}) == len(found)
+    assert sum(r.a for r in found) == pytest.approx(sum(a for *_, a in points))
+
+
+def test_surface_plans_no_row_per_point_and_cell(spark, root):
+    """Cells near a point are summed up before they become rows."""
+    plan = H.event_density_surface(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "transform(" not in plan
+
+
 # --- totals, placement and survival ------------------------------------------------------------
 
 @pytest.mark.parametrize("scale", ["root", "odd_root"])
