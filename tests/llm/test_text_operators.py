@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -313,3 +314,15 @@ def test_the_whole_pipeline_on_few_and_no_rows(spark, tmp_path):
             assert set(range(1, 60)) <= kept and not kept & {*range(60, 120), 121} and len(kept & {0, 120}) == 1
         else:
             assert kept == set()
+
+
+def test_n_grams_of_a_block_take_little_memory():
+    """Reading 400,000 made-up words takes less than 160 bytes for each."""
+    words = np.random.default_rng(7).integers(0, 50_000, (400, 1000))
+    rows = pa.table({"id": np.arange(400), "text": [" ".join(map(str, row)) for row in words], "is_target": np.zeros(400, bool)})
+    tracemalloc.start()
+    block = lm_scores.read_block(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak / words.size < 160
+    assert (np.diff(block.keys.astype(np.int64)) > 0).all() and (np.unique(block.key) == np.arange(len(block.keys))).all()
