@@ -7,12 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from civicflow.llm import simhash
 from civicflow.llm.simhash import allocate, close_prints, fingerprint, fingerprint_groups
-from civicflow.llm.source_terms import source_divergence
+from civicflow.llm.source_terms import _chunked, source_divergence
 from civicflow.llm.vector_clusters import cluster_vectors
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -193,3 +194,14 @@ def test_sources_compared_by_their_terms(spark):
         got = [tuple(r) for r in source_divergence(table, least, top).collect()]
         assert len(got) == len(set(got)) and set(got) == plain_divergence(rows, least, top)
     assert source_divergence(table.limit(0)).collect() == []
+
+
+def test_chunks_of_a_block_are_not_kept_as_text():
+    """Made-up texts of 400,000 chunks take less than 16 bytes for each while their numbers are in use."""
+    words = np.random.default_rng(7).integers(0, 50_000, (400, 1000))
+    texts = pa.array([" ".join(map(str, row)) for row in words])
+    before = pa.total_allocated_bytes()
+    for first, n, owner, codes, distinct in _chunked(texts):
+        assert (pa.total_allocated_bytes() - before + owner.nbytes + codes.nbytes) / words.size < 16
+        assert (first, n) == (0, 400) and (owner == np.repeat(np.arange(400), 1000)).all()
+        assert distinct.take(pa.array(codes)).to_pylist() == list(map(str, words.ravel()))
