@@ -13,7 +13,7 @@ import xxhash
 
 from civicflow.llm import simhash
 from civicflow.llm.simhash import allocate, close_prints, fingerprint, fingerprint_groups
-from civicflow.llm.source_terms import _chunked, source_divergence
+from civicflow.llm.source_terms import _chunk_terms, _chunked, source_divergence
 from civicflow.llm.vector_clusters import cluster_vectors
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -205,3 +205,10 @@ def test_chunks_of_a_block_are_not_kept_as_text():
         assert (pa.total_allocated_bytes() - before + owner.nbytes + codes.nbytes) / words.size < 16
         assert (first, n) == (0, 400) and (owner == np.repeat(np.arange(400), 1000)).all()
         assert distinct.take(pa.array(codes)).to_pylist() == list(map(str, words.ravel()))
+
+
+def test_chunks_with_the_same_terms_travel_once(spark):
+    docs = spark.createDataFrame([("Word, word (WORD) 12 ÉA\x00 well-Known",), ("word! -- Éa; 'well-known'",), ("",)], "text string")
+    chunks, words = _chunk_terms(docs, 1)
+    found = {(r.chunk, r.word, r.times) for r in chunks.join(words, "term").collect()}
+    assert found == {("word", "word", 1), ("Éa", "Éa", 1), ("well-known", "well", 1), ("well-known", "known", 1)}
