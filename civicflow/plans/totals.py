accident_report_cube: count distinct addresses without repeating all rows for each level

Symptom: the report shuffled 103 MB for 0.06 GB of accident records, most of it in one exchange.
Evidence: to count distinct addresses at eight levels, the plan repeated every address row eight times and shuffled 2.3 million rows (74 MB) made from 296,000.
Fix: rows are shuffled once by address and marked where an address is new in a group; the marks are added up per group, and only those totals are repeated for the levels.
Effect: at 1 GB of input CPU 308 -> 279 s, shuffle 1.08 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 411 -> 227 MB; at 6 GB of input CPU 1509 -> 573 s, shuffle 4.45 -> 2.35 GB, spill 2.28 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 86 -> 14 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 311 -> 298 s, shuffle 1.08 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 411 -> 227 MB.

@@ -3,7 +3,7 @@ every level of area, category and year for dashboards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow import config as C
@@ -73,6 +73,44 @@ FROM r GROUP BY 1, 2, 3, 4
 # --- totals at every level --------------------------------------------------------------
 
 LEVELS = {"neighborhood_id": "all_areas", "top_traffic_accident_offense": "all_categories", "year": "all_years"}
+MEASURES = ["seriously_injured", "fatalities"]
+
+
+def mark_new_addresses(rows: DataFrame) -> DataFrame:
+    """Adds ``new_0`` to ``new_7``, one per level as numbered by ``grouping_id``: 1 in one row of each address in each
+    group of that level, else 0. Their sums are the groups' distinct addresses.
+
+    ``rows`` are unique by address and dimensions. Sorted within their address, starting from each dimension
+    in turn, those of one group are neighbours; so one exchange by address and three sorts serve all levels.
+    """
+    names = list(LEVELS)
+    known = F.col("incident_address").isNotNull()
+    for start in range(len(names)):
+        order = names[start:] + names[:start]
+        in_address = Window.partitionBy("incident_address").orderBy(*order)
+        new, level, marks = F.lag("incident_address").over(in_address).isNull(), 2 ** len(names) - 1, {}
+        for c in order:
+            marks[f"new_{level}"] = (known & new).cast("int")
+            new = new | ~F.col(c).eqNullSafe(F.lag(c).over(in_address))
+            level -= 2 ** (len(names) - 1 - names.index(c))
+        rows = rows.withColumns(marks)
+    return rows.withColumn("new_0", known.cast("int"))
+
+
+def totals_by_level(accidents: DataFrame) -> DataFrame:
+    """Totals of ``accidents``, one row each, for every combination of the dimensions in ``LEVELS``, and with any of them left out.
+
+    They are first counted per address at the finest level, then added up without
+    the addresses, and only those totals are repeated for the eight levels.
+    """
+    finest = accidents.groupBy(*LEVELS, "incident_address").agg(
+        F.count("*").alias("accidents"), *[F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in MEASURES])
+    flags = [(F.grouping(c) == 1).alias(flag) for c, flag in LEVELS.items()]
+    totals = [F.sum(c).alias(c) for c in ("accidents", *MEASURES)]
+    new = [f"new_{level}" for level in range(2 ** len(LEVELS))]
+    groups = mark_new_addresses(finest).groupBy(*LEVELS).agg(*totals, *[F.sum(c).alias(c) for c in new])
+    addresses = F.array(*[F.sum(c) for c in new])[F.grouping_id()]
+    return groups.cube(*LEVELS).agg(*flags, *totals, addresses.alias("addresses"))
 
 
 def accident_report_cube(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXEC_DATE, store: str | None = None) -> DataFrame:
@@ -81,22 +119,14 @@ def accident_report_cube(spark: SparkSession, root: str, exec_date=C.DEFAULT_EXE
     A dimension that a row adds up over is NULL and has its flag set
     (``all_areas``, ``all_categories``, ``all_years``); a NULL of the data is a value
     with the flag unset. ``addresses`` counts distinct addresses in the row's
-    whole group. Accidents are first counted per address at the finest level, and
-    only those counts are repeated for the eight levels. The table is written
-    to the report store and read back.
+    whole group. The table is written to the report store and read back.
     """
     store = store or C.run_dir(spark, "accident-cube")
-    measures = ["seriously_injured", "fatalities"]
-    columns = ["neighborhood_id", "top_traffic_accident_offense", "first_occurrence_date", "incident_address", *measures]
+    columns = ["neighborhood_id", "top_traffic_accident_offense", "first_occurrence_date", "incident_address", *MEASURES]
     unit = incidents(load_snapshot(spark, root, C.ACCIDENTS, exec_date), columns).withColumn("year", F.year("first_occurrence_date"))
-    finest = unit.groupBy(*LEVELS, "incident_address").agg(
-        F.count("*").alias("accidents"), *[F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in measures])
-    flags = [(F.grouping(c) == 1).alias(flag) for c, flag in LEVELS.items()]
-    totals = [F.sum(c).alias(c) for c in ("accidents", *measures)]
-    table = finest.cube(*LEVELS).agg(*flags, *totals, F.count_distinct("incident_address").alias("addresses"))
-    ST.write_snapshot(spark, table, store, "accident_report_cube", exec_date)
+    ST.write_snapshot(spark, totals_by_level(unit), store, "accident_report_cube", exec_date)
     found = ST.read_snapshot_from_store(spark, store, "accident_report_cube", exec_date)
-    return found.select(*LEVELS.values(), *LEVELS, "accidents", *measures, "addresses")
+    return found.select(*LEVELS.values(), *LEVELS, "accidents", *MEASURES, "addresses")
 
 
 ACCIDENT_REPORT_CUBE_SQL = """

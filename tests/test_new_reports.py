@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -205,6 +206,31 @@ def test_reports_match_sql(spark, request, scale):
         assert_same(report(spark, root), duck(root, sql))
 
 
+def test_totals_by_level_count_every_address_once(spark):
+    rng = np.random.default_rng(6)
+    choices = ["a", "b", None], ["x", "y", None], [2019, 2020, None], ["1 Main", "2 Oak", "3 Elm", "4 Ash", "", None]
+    rows = [tuple(c[int(rng.integers(len(c)))] for c in choices) + ((None, 1, 2)[i % 3], i % 2) for i in range(60)]
+    rows += [("hot", "x", 2020, "5 Fir", 0, 0)] * 20 + [("no address", "x", 2020, None, None, None)]
+    table = spark.createDataFrame(rows, "neighborhood_id string, top_traffic_accident_offense string, year int, incident_address string, "
+                                        "seriously_injured int, fatalities int")
+    groups = defaultdict(list)
+    for row in rows:
+        for left_out in itertools.product([False, True], repeat=3):
+            groups[left_out + tuple(None if out else v for out, v in zip(left_out, row))].append(row)
+    want = {k: (len(g), sum(r[4] or 0 for r in g), sum(r[5] or 0 for r in g), len({r[3] for r in g} - {None})) for k, g in groups.items()}
+    got = T.totals_by_level(table).select(*T.LEVELS.values(), *T.LEVELS, "accidents", *T.MEASURES, "addresses").collect()
+    assert len(got) == len(want) and {tuple(r[:6]): tuple(r[6:]) for r in got} == want
+    assert T.totals_by_level(table.limit(0)).collect() == []
+
+
+def test_totals_by_level_repeat_no_addresses(spark, root):
+    """Rows are repeated for the levels only when their addresses have been counted."""
+    rows = spark.read.parquet(f"{root}/accident_reports.parquet").withColumn("year", F.year("first_occurrence_date"))
+    plan = T.totals_by_level(rows)._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert len(repeated) == 1 and "incident_address" not in repeated[0]
+
+
 def test_totals_go_on_from_stored_ones(spark, odd_root, scratch_dir):
     T.refresh_accident_totals(spark, odd_root, "2021-09-13", "2021-09-15", store=scratch_dir)
     again = T.refresh_accident_totals(spark, odd_root, store=scratch_dir)
