accidents_around_requests: copy fewer rows into the cells where near pairs meet

Symptom: the report shuffled 53 MB for 0.09 GB of requests and accidents.
Evidence: each request was copied into up to eight cells of place and time, 924,000 rows (30 MB) made from 125,000; accidents of all years were shuffled to the join, though requests cover one year.
Fix: requests are copied only into the periods that they reach, accidents into the places, and accidents in periods without requests are dropped before that. The list of periods that is broadcast has one row per 56 days of the calendar, however many requests there are. As fewer tasks now share the pairs of a crowded place, time limits are worked out once per accident and no longer for every pair.
Effect: at 1 GB of input CPU 326 -> 247 s, shuffle 0.58 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 202 -> 101 MB; at 6 GB of input CPU 868 -> 605 s, shuffle 3.43 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.23 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 252 -> 235 MB; with hot keys, at 1 GB of input CPU 251 -> 274 s, shuffle 0.58 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 202 -> 101 MB.

@@ -391,11 +391,14 @@ def accidents_around_requests(spark: SparkSession, root: str, exec_date=C.DEFAUL
     by request type, to see whether reported problems go with accidents.
 
     Only cases with ``days`` of accidents after them count. Places and times
-    are cut into cells twice as wide as the reach; a case looks into the at most
-    eight cells that it reaches, so each near pair meets in one cell.
+    are cut into cells twice as wide as the reach. A case is copied into the periods
+    that it reaches, an accident into the places, so each near pair meets in one cell.
+    Requests cover a year and accidents many, so accidents in periods that no
+    request reaches are left out before they are copied.
     """
     reach = F.expr(f"INTERVAL {int(days)} DAYS")
-    rows = load_snapshot(spark, root, C.SERVICE, exec_date).where("longitude IS NOT NULL AND latitude IS NOT NULL")
+    requests = load_snapshot(spark, root, C.SERVICE, exec_date)
+    rows = requests.where("longitude IS NOT NULL AND latitude IS NOT NULL")
     cases = rows.groupBy("case_id").agg(
         F.max(F.struct("request_type", "longitude", "latitude", F.col("case_created_dttm").alias("created"))).alias("c")
     ).select("c.*").where(F.col("created") <= midnight(exec_date) - reach)
@@ -413,14 +416,18 @@ def accidents_around_requests(spark: SparkSession, root: str, exec_date=C.DEFAUL
     def reached(value, size, margin):
         return F.explode(F.sequence(cell(value - size - margin, size), cell(value + size + margin, size)))
 
-    spread = cases.withColumn("_x", reached(F.col("longitude"), radius, 1e-9)).withColumn(
-        "_y", reached(F.col("latitude"), radius, 1e-9)).withColumn("_t", reached(day("created"), days, 0))
-    near = near.select("geo_lon", "geo_lat", when.alias("at"), cell(F.col("geo_lon"), radius).alias("_x"),
-                       cell(F.col("geo_lat"), radius).alias("_y"), cell(day(when), days).alias("_t"))
-    apart = F.hypot(F.col("geo_lon") - F.col("longitude"), F.col("geo_lat") - F.col("latitude"))
+    cases_in_cells = cases.withColumns({"_x": cell(F.col("longitude"), radius), "_y": cell(F.col("latitude"), radius)}).withColumn(
+        "_t", reached(day("created"), days, 0))
+    # One row per period of the calendar, however many requests there are.
+    periods = requests.select(reached(day("case_created_dttm"), days, 0).alias("_t")).distinct()
+    near = near.select("geo_lon", "geo_lat", when.alias("at"), cell(day(when), days).alias("_t")).join(F.broadcast(periods), "_t", "left_semi")
+    # The time limits are worked out per accident, not for every pair in a crowded place.
     at, created = F.col("at"), F.col("created")
-    pairs = spread.join(near, ["_x", "_y", "_t"]).where(
-        (apart <= radius) & (at >= created - reach) & (at < created + reach)
+    near = near.withColumns({"since": at - reach, "until": at + reach})
+    near = near.withColumn("_x", reached(F.col("geo_lon"), radius, 1e-9)).withColumn("_y", reached(F.col("geo_lat"), radius, 1e-9))
+    apart = F.hypot(F.col("geo_lon") - F.col("longitude"), F.col("geo_lat") - F.col("latitude"))
+    pairs = cases_in_cells.join(near, ["_x", "_y", "_t"]).where(
+        (created > F.col("since")) & (created <= F.col("until")) & (apart <= radius)
     ).select("request_type", F.lit(0).alias("case"), (at < created).cast("int").alias("before"), (at >= created).cast("int").alias("after"))
     none = F.lit(0)
     every = cases.select("request_type", F.lit(1).alias("case"), none.alias("before"), none.alias("after"))
